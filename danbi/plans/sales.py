@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from danbi.functions.dates import order_month, parse_order_date
 from danbi.functions.formats import format_count, format_millions, format_percent, format_won
-from danbi.operators import reports
+from danbi.operators import approx, reports
 from danbi.operators.conform import conform_orders, conform_products
 from danbi.operators.sales import (
     enrich_orders,
@@ -16,6 +16,7 @@ from danbi.operators.sales import (
     sales_detail,
     sample_sales,
 )
+from danbi.session import run_folder
 from danbi.sources.tables import read_table
 
 
@@ -168,3 +169,25 @@ def order_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct order-date text (null included) with its month label."""
     dates = read_table(spark, tables_dir, "order_lines").select("order_date").distinct()
     return dates.select("order_date", order_month(parse_order_date("order_date")).alias("month"))
+
+
+def prepare_sales_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the merged sales table (partitioned by month) and return it read back.
+
+    Both inputs are checked for their required columns before the join. The
+    written table cuts the lineage for everything that reads it later, and a
+    month filter prunes whole folders.
+    """
+    out = out_dir or run_folder(spark, "sales_table")
+    merged = sales_rows(spark, tables_dir)
+    merged.write.mode("overwrite").partitionBy("month").parquet(out)
+    return spark.read.schema(merged.schema).parquet(out).select(*merged.columns)
+
+
+def approx_merge_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_merge_summary(sales_rows(spark, tables_dir))
+
+
+def approx_top_brands(spark: SparkSession, tables_dir: str, categories=None, regions=None,
+                      statuses=None) -> DataFrame:
+    return approx.approx_top_brands(selected_rows(spark, tables_dir, categories, regions, statuses))

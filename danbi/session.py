@@ -58,3 +58,42 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/danbi/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``danbi`` importable in the Python workers, once per application.
+
+    Spark tasks that run Python code (the workbook decoder) import this
+    package on the executors. The package is zipped into the shared
+    checkpoint folder and added with ``addPyFile``, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import hashlib
+    import io
+    import os
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(root):
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(root)))
+    data = buffer.getvalue()
+    digest = hashlib.sha256(data).hexdigest()[:16]
+    target = f"{checkpoint_root(spark)}/danbi/_code/danbi-{digest}.zip"
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    fs = jvm_path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        stream = fs.create(jvm_path, True)
+        stream.write(bytearray(data))
+        stream.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from danbi.session import ship_package
 from danbi.sources.xlsx import UnreadableWorkbook, read_first_sheet
 
 # Cell rows carry sheet_row >= 1; the status row of a file carries
@@ -78,6 +79,7 @@ def decode_cells(uploads: DataFrame, files_per_task: int | None = None) -> DataF
     one Arrow batch; ``spark.sql.execution.arrow.maxBytesPerBatch`` bounds the
     bytes of files handed to the Python worker at once.
     """
+    ship_package(uploads.sparkSession)
     files = uploads.select("upload_id", "file_name", "content")
     if files_per_task:
         n = max(1, math.ceil(files.count() / files_per_task))
