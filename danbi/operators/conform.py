@@ -29,13 +29,15 @@ class MissingColumns(ValueError):
 def rename_headers(df: DataFrame, headers) -> DataFrame:
     """Rename workbook headers (Korean, aliases, stray blanks) to table names."""
     aliases = header_aliases(headers)
-    taken = set(df.columns)
-    for name in df.columns:
+    columns = df.columns
+    taken = set(columns)
+    renames = {}
+    for name in columns:
         target = aliases.get(name.strip())
         if target and target != name and target not in taken:
-            df = df.withColumnRenamed(name, target)
+            renames[name] = target
             taken.add(target)
-    return df
+    return df.withColumnsRenamed(renames) if renames else df
 
 
 def require_columns(df: DataFrame, required: list[str], table: str) -> None:

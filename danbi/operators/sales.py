@@ -25,15 +25,17 @@ def enrich_orders(orders: DataFrame, products: DataFrame,
     ``_y`` suffixes. The product side is broadcast when its size is checked
     small, else it is shuffled and adaptive execution splits skewed keys.
     """
-    o_type = orders.schema[KEY].dataType
-    p_type = products.schema[KEY].dataType
+    o_schema, p_schema = orders.schema, products.schema
+    o_type, p_type = o_schema[KEY].dataType, p_schema[KEY].dataType
     if o_type != p_type:
         raise TypeError(f"product_id is {o_type.simpleString()} in orders but {p_type.simpleString()} in products")
-    shared = (set(orders.columns) & set(products.columns)) - {KEY}
-    left = orders.select(*[F.col(c).alias(c + "_x" if c in shared else c) for c in orders.columns])
-    right_cols = [c for c in products.columns if c != KEY]
+    o_cols, p_cols = o_schema.names, p_schema.names
+    shared = (set(o_cols) & set(p_cols)) - {KEY}
+    left = orders
+    if shared:
+        left = orders.select(*[F.col(c).alias(c + "_x" if c in shared else c) for c in o_cols])
     right = products.select(F.col(KEY).alias("_pid"),
-                            *[F.col(c).alias(c + "_y" if c in shared else c) for c in right_cols])
+                            *[F.col(c).alias(c + "_y" if c in shared else c) for c in p_cols if c != KEY])
     right = broadcast_if_small(right, broadcast_rows)
     joined = left.join(right, left[KEY].eqNullSafe(right["_pid"]), "left")
     return joined.drop("_pid")
@@ -49,7 +51,7 @@ def prepare_sales(orders: DataFrame, products: DataFrame,
     products = check_products(products)
     merged = enrich_orders(orders, products, broadcast_rows)
     ts = parse_order_date("order_date")
-    return merged.withColumn("order_ts", ts).withColumn("month", order_month("order_ts"))
+    return merged.select("*", ts.alias("order_ts"), order_month(ts).alias("month"))
 
 
 def _member(col: str, values) -> F.Column:
