@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date forms found in order workbooks, tried in this order. A text matches a
-# form only when the whole text (after trimming) is consumed, so the order
-# does not change any result.
+# Date forms found in order workbooks. A text matches a form only when the
+# whole text (after trimming) has that shape.
 ORDER_DATE_FORMATS = (
     "yyyy-MM-dd",
     "yyyy-MM-dd HH:mm:ss",
@@ -22,17 +21,29 @@ ORDER_DATE_FORMATS = (
 MISSING_MONTH = "NaT"
 
 
-def parse_order_date(col: Column | str, formats=ORDER_DATE_FORMATS) -> Column:
+# Each accepted form as a strict pattern, and how to rewrite a match into the
+# ISO text ``yyyy-MM-dd[ HH:mm:ss]`` that a cast reads. Dispatching on the
+# pattern first means one parse per row and no failed parse attempts.
+_ISO = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?$"
+_SLASH_OR_DOT = r"^\d{4}([/.])\d{2}\1\d{2}$"
+_COMPACT = r"^\d{8}$"
+
+
+def parse_order_date(col: Column | str) -> Column:
     """Wall-clock TIMESTAMP_NTZ of an order-date text, null when unreadable.
 
+    Accepts, after trimming blanks, exactly the forms of ``ORDER_DATE_FORMATS``.
     Each row is parsed on its own, so mixed formats in one table are fine and
     the result never depends on row order. Impossible calendar dates such as
     2024-02-30 give null.
     """
     c = F.col(col) if isinstance(col, str) else col
     text = F.trim(c)
-    parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats])
-    return parsed.cast("timestamp_ntz")
+    iso = (F.when(text.rlike(_ISO), text)
+           .when(text.rlike(_SLASH_OR_DOT), F.translate(text, "/.", "--"))
+           .when(text.rlike(_COMPACT), F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2),
+                                                   F.substring(text, 7, 2))))
+    return iso.try_cast("timestamp_ntz")
 
 
 def order_month(ts: Column | str) -> Column:
