@@ -1,9 +1,13 @@
 """The whole dashboard from one selection: every report written as its own table.
 
-One aggregation over the merged rows builds a rollup keyed by every column a
-report groups or filters on. The rollup is written once; the merge summary,
-filter options, KPIs and all six reports are small aggregations of it, so the
-order rows are scanned and shuffled once however many reports there are.
+One aggregation over the merged rows computes, with ``GROUPING SETS``, every
+group any part of the dashboard shows: the product-name count and the three
+option lists over all rows, and the category, region, month, brand,
+status-by-category and product groups of the selected rows. Partial
+aggregation in each task reduces the rows to these groups before the one
+shuffle, and the written result is small; the merge summary, filter options,
+KPIs and all six reports are read from it, so the order rows are scanned and
+shuffled once however many reports there are.
 """
 
 from __future__ import annotations
@@ -12,12 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from danbi.operators import reports
-from danbi.operators.sales import filter_sales
+from danbi.operators.sales import selection
 from danbi.plans.sales import sales_rows
 from danbi.schema import SUM_MONEY
 from danbi.session import run_folder
 
-ROLLUP_KEYS = ["category", "region", "status", "month", "brand", "product_name", "supplier"]
+GROUP_COLUMNS = ["selected", "category", "region", "status", "month", "brand", "product_name", "supplier"]
+
+# Grouping sets of the dashboard, by name. Sets over all rows feed the merge
+# summary and the option lists; sets with ``selected`` feed the reports.
+GROUPING_SETS = {
+    "names": ["product_name"],
+    "option_category": ["category"],
+    "option_region": ["region"],
+    "option_status": ["status"],
+    "category": ["selected", "category"],
+    "region": ["selected", "region"],
+    "month": ["selected", "month"],
+    "brand": ["selected", "brand"],
+    "status_category": ["selected", "status", "category"],
+    "product": ["selected", "product_name", "category", "brand", "supplier"],
+}
 
 # Long form of the report groups: report name and up to four keys.
 REPORT_KEYS = {
@@ -34,45 +53,76 @@ class EmptySelection(RuntimeError):
     """The selection holds no sales row, so the reports are not computed."""
 
 
-def sales_rollup(sales: DataFrame) -> DataFrame:
-    """Merged rows pre-aggregated by every report key.
+def _grouping_id(columns: list[str]) -> int:
+    """Spark's grouping_id() of a set: a 1 bit for every grouping column left out."""
+    n = len(GROUP_COLUMNS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(GROUP_COLUMNS) if c not in columns)
+
+
+def dashboard_groups(sales: DataFrame, categories=None, regions=None, statuses=None) -> DataFrame:
+    """Every dashboard group, tagged by ``grouping_set``, with partial sums and counts.
 
-    ``amount`` and ``quantity`` are partial sums (null when the group has no
-    value), so summing them again gives the report totals; the counts keep
-    what the KPIs and product table count.
+    ``amount`` and ``quantity`` are sums (null when the group has no value);
+    ``rows``, ``amount_count`` and ``quantity_count`` count rows and non-null
+    values. Re-summing any of them over groups gives the report totals.
     """
-    return sales.groupBy(*ROLLUP_KEYS).agg(
+    flagged = sales.select(*[c for c in GROUP_COLUMNS if c != "selected"], "amount", "quantity",
+                           selection(categories, regions, statuses).alias("selected"))
+    sets = [[F.col(c) for c in cols] for cols in GROUPING_SETS.values()]
+    grouped = flagged.groupingSets(sets, *[F.col(c) for c in GROUP_COLUMNS]).agg(
         F.sum("amount").alias("amount"),
         F.sum("quantity").alias("quantity"),
         F.count(F.lit(1)).alias("rows"),
         F.count("amount").alias("amount_count"),
         F.count("quantity").alias("quantity_count"),
+        F.grouping_id().alias("_gid"),
     )
+    names = F.lit(None).cast("string")
+    for name, cols in GROUPING_SETS.items():
+        names = F.when(F.col("_gid") == _grouping_id(cols), F.lit(name)).otherwise(names)
+    return grouped.withColumn("grouping_set", names).drop("_gid")
+
+
+def _part(groups: DataFrame, name: str) -> DataFrame:
+    part = groups.where(F.col("grouping_set") == name)
+    return part.where(F.col("selected")) if "selected" in GROUPING_SETS[name] else part
 
 
-def rollup_summary(rollup: DataFrame) -> DataFrame:
-    return rollup.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("row_count"),
-                      F.countDistinct("product_name").alias("product_names"))
+def groups_summary(groups: DataFrame) -> DataFrame:
+    """Merged rows and distinct non-null product names."""
+    rows = _part(groups, "option_category").agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("row_count"))
+    names = (_part(groups, "names").where(F.col("product_name").isNotNull())
+             .agg(F.count(F.lit(1)).alias("product_names")))
+    return rows.crossJoin(names)
 
 
-def rollup_kpis(selected: DataFrame) -> DataFrame:
-    return selected.agg(
+def groups_options(groups: DataFrame) -> DataFrame:
+    parts = [_part(groups, f"option_{d}").where(F.col(d).isNotNull())
+             .select(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in reports.DIMENSIONS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).orderBy("dimension", "value")
+
+
+def groups_kpis(groups: DataFrame) -> DataFrame:
+    """KPIs of the selection; every selected row has a category, so the category groups hold them all."""
+    part = _part(groups, "category")
+    return part.agg(
         reports.total("amount").alias("total_amount"),
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("order_count"),
-        F.when(F.sum("amount_count") > 0,
-               F.sum("amount").cast("double") / F.sum("amount_count")).alias("mean_amount"),
+        F.when(F.sum("amount_count") > 0, F.sum("amount").cast("double") / F.sum("amount_count")).alias("mean_amount"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_quantity"),
     )
 
 
-def rollup_products(selected: DataFrame) -> DataFrame:
+def groups_products(groups: DataFrame) -> DataFrame:
     cond = F.lit(True)
     for k in reports.PRODUCT_KEYS:
         cond = cond & F.col(k).isNotNull()
-    return (selected.where(cond).groupBy(*reports.PRODUCT_KEYS)
-            .agg(reports.total("amount").alias("sales"),
-                 F.coalesce(F.sum("quantity_count"), F.lit(0)).cast("long").alias("order_count"),
-                 F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_quantity")))
+    return _part(groups, "product").where(cond).select(
+        *reports.PRODUCT_KEYS,
+        F.coalesce(F.col("amount"), F.lit(0)).cast(SUM_MONEY).alias("sales"),
+        F.col("quantity_count").alias("order_count"),
+        F.coalesce(F.col("quantity"), F.lit(0)).cast("long").alias("total_quantity"),
+    )
 
 
 def _long(df: DataFrame, report: str) -> DataFrame:
@@ -90,24 +140,23 @@ def sales_dashboard(spark: SparkSession, tables_dir: str, categories=None, regio
     Raises ``EmptySelection`` when the selection holds no row.
     """
     out = out_dir or run_folder(spark, "sales_dashboard")
-    sales_rollup(sales_rows(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/rollup")
-    rollup = spark.read.parquet(f"{out}/rollup")
-
-    rollup_summary(rollup).write.mode("overwrite").parquet(f"{out}/merge_summary")
-    reports.filter_options(rollup).write.mode("overwrite").parquet(f"{out}/filter_options")
+    groups_all = dashboard_groups(sales_rows(spark, tables_dir), categories, regions, statuses)
+    groups_all.write.mode("overwrite").parquet(f"{out}/groups")
+    groups = spark.read.parquet(f"{out}/groups")
 
-    selected = filter_sales(rollup, categories, regions, statuses)
-    if selected.isEmpty():
+    groups_summary(groups).write.mode("overwrite").parquet(f"{out}/merge_summary")
+    groups_options(groups).write.mode("overwrite").parquet(f"{out}/filter_options")
+    if _part(groups, "category").isEmpty():
         raise EmptySelection("선택한 조건에 해당하는 데이터가 없습니다. (no sales row matches the selection)")
 
-    rollup_kpis(selected).write.mode("overwrite").parquet(f"{out}/kpis")
+    groups_kpis(groups).write.mode("overwrite").parquet(f"{out}/kpis")
     tables = {
-        "category": reports.sales_by_category(selected),
-        "region": reports.region_share(selected),
-        "month": reports.monthly_sales(selected),
-        "brand_top10": reports.top_brands(selected),
-        "status_category": reports.sales_by_status_category(selected),
-        "product": rollup_products(selected),
+        "category": reports.sales_by_category(_part(groups, "category")),
+        "region": reports.region_share(_part(groups, "region")),
+        "month": reports.monthly_sales(_part(groups, "month")),
+        "brand_top10": reports.top_brands(_part(groups, "brand")),
+        "status_category": reports.sales_by_status_category(_part(groups, "status_category")),
+        "product": groups_products(groups),
     }
     for name, table in tables.items():
         table.write.mode("overwrite").parquet(f"{out}/{name}")

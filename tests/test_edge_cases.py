@@ -9,7 +9,7 @@ import pytest
 from danbi.operators import reports
 from danbi.operators.conform import MissingColumns, conform_orders, conform_products
 from danbi.operators.sales import enrich_orders, filter_sales, has_sales, prepare_sales
-from danbi.plans.dashboard import EmptySelection, rollup_kpis, sales_rollup
+from danbi.plans.dashboard import EmptySelection, dashboard_groups, groups_kpis, groups_products, groups_summary
 
 PRODUCTS = [
     ("P1", "Tea", "Food", "A", "X"),
@@ -55,9 +55,12 @@ def test_kpis_of_default_selection(selected):
     assert (k.total_amount, k.order_count, k.mean_amount, k.total_quantity) == (Decimal("2200.00"), 6, 440.0, 8)
 
 
-def test_kpis_from_rollup_agree(tables):
-    rolled = filter_sales(sales_rollup(prepare_sales(*tables)))
-    assert rollup_kpis(rolled).first() == reports.sales_kpis(filter_sales(prepare_sales(*tables))).first()
+def test_dashboard_groups_agree_with_row_reports(tables):
+    sales = prepare_sales(*tables)
+    groups = dashboard_groups(sales)
+    assert groups_kpis(groups).first() == reports.sales_kpis(filter_sales(sales)).first()
+    assert groups_summary(groups).first() == reports.merge_summary(sales).first()
+    assert sorted(groups_products(groups).collect()) == sorted(reports.product_sales(filter_sales(sales)).collect())
 
 
 def test_months_keep_nat_last(selected):
