@@ -100,17 +100,21 @@ def product_sales(selected: DataFrame) -> DataFrame:
 def rank_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Consecutive 1-based positions over a total order, without a one-task window.
 
-    The rows are range-partitioned and sorted by ``order``; each partition
-    numbers its rows, and a per-partition offset (a table with one row per
-    partition) turns local numbers into global ones.
+    The rows are range-partitioned and sorted by ``order``; after the sort,
+    ``monotonically_increasing_id`` holds the partition number in its upper
+    bits and the row's position inside the partition in its lower 33 bits. A
+    table with one row per partition turns those positions into global ones,
+    so no second shuffle of the rows is needed.
     """
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    ordered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    ordered = ordered.select("*", F.shiftright("_id", 33).alias("_part"),
+                             (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))).alias("_local"))
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = local.join(F.broadcast(offsets), "_part")
-    return ranked.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int")).drop("_part", "_local", "_offset")
+    ranked = ordered.join(F.broadcast(offsets), "_part")
+    return (ranked.withColumn(name, (F.col("_local") + F.col("_offset") + 1).cast("int"))
+            .drop("_id", "_part", "_local", "_offset"))
 
 
 def product_rank(products: DataFrame) -> DataFrame:
