@@ -150,3 +150,20 @@ def test_date_forms(spark):
     assert str(got["2024-01-05T10:11:12"][0]) == "2024-01-05 10:11:12"
     for bad in ("2024-02-30", "미정", "", None, "0000-00-00", "13/45/2024", "2024-01-05 10:11"):
         assert got[bad] == (None, "NaT")
+
+
+def test_shuffle_join_path_matches_broadcast(spark, sf001):
+    from danbi.sources.tables import read_table
+    orders = read_table(spark, sf001, "order_lines")
+    products = read_table(spark, sf001, "product_master")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = enrich_orders(orders, products, broadcast_rows=0)
+        plan = shuffled._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        shuffled_rows = shuffled.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    broadcast_rows = enrich_orders(orders, products).collect()
+    assert sorted(map(tuple, shuffled_rows), key=repr) == sorted(map(tuple, broadcast_rows), key=repr)
