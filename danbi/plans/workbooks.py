@@ -90,9 +90,7 @@ def _money(value: Column, kind: Column, text_allowed: bool) -> Column:
 
 
 def _files(uploads: DataFrame, kind: str) -> DataFrame:
-    return uploads.where(F.col("kind") == kind).select(
-        "upload_id", "file_name", "kind", "uploaded_at", "content",
-        F.sha2(F.col("content"), 256).alias("content_hash"))
+    return uploads.where(F.col("kind") == kind).select("upload_id", "file_name", "kind", "uploaded_at", "content")
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -140,8 +138,9 @@ def _header_map(cells: DataFrame, headers) -> DataFrame:
 def _verdicts(files: DataFrame, cells: DataFrame, prior: DataFrame, headers, required) -> DataFrame:
     """Per upload of the batch: ``reason`` (null when accepted) and ``missing`` headers."""
     canonical = {alias: canon for canon, aliases, _ in headers for alias in aliases}
-    readable = (cells.where(F.col("sheet_row") == STATUS_ROW)
-                .select("upload_id", (F.col("kind") == READABLE).alias("readable")))
+    status = (cells.where(F.col("sheet_row") == STATUS_ROW)
+              .select("upload_id", (F.col("kind") == READABLE).alias("readable"), "content_hash"))
+    files = files.drop("content").join(status, "upload_id", "left")
     present = (cells.where(F.col("sheet_row") == 1)
                .select("upload_id", _lookup(canonical, F.trim("value")).alias("canon"))
                .groupBy("upload_id").agg(F.collect_set("canon").alias("present")))
@@ -149,8 +148,7 @@ def _verdicts(files: DataFrame, cells: DataFrame, prior: DataFrame, headers, req
     seen = prior.select("content_hash", "uploaded_at", "upload_id").unionByName(
         files.select("content_hash", "uploaded_at", "upload_id"))
     first = seen.groupBy("content_hash").agg(F.min(F.struct("uploaded_at", "upload_id")).alias("_first"))
-    judged = (files.drop("content")
-              .join(readable, "upload_id", "left")
+    judged = (files
               .join(present, "upload_id", "left")
               .join(first, "content_hash", "left"))
     missing = F.filter(required_arr, lambda h: ~F.coalesce(F.array_contains(F.col("present"), h), F.lit(False)))

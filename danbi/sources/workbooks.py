@@ -19,7 +19,8 @@ from danbi.session import ship_package
 from danbi.sources.xlsx import UnreadableWorkbook, read_first_sheet
 
 # Cell rows carry sheet_row >= 1; the status row of a file carries
-# sheet_row 0 and kind 'readable' or 'unreadable' (value holds the cause).
+# sheet_row 0, kind 'readable' or 'unreadable' (value holds the cause) and
+# the SHA-256 of the bytes, so the bytes are read once for both.
 STATUS_ROW = 0
 READABLE = "readable"
 UNREADABLE = "unreadable"
@@ -32,15 +33,19 @@ CELL_SCHEMA = T.StructType([
     T.StructField("header", T.StringType()),
     T.StructField("value", T.StringType()),
     T.StructField("kind", T.StringType()),
+    T.StructField("content_hash", T.StringType()),
 ])
 
 
 def _decode_batches(batches):
+    import hashlib
+
     import pyarrow as pa
 
     schema = pa.schema([
         ("upload_id", pa.int64()), ("file_name", pa.string()), ("sheet_row", pa.int32()),
         ("col", pa.int32()), ("header", pa.string()), ("value", pa.string()), ("kind", pa.string()),
+        ("content_hash", pa.string()),
     ])
     for batch in batches:
         ids = batch.column("upload_id").to_pylist()
@@ -49,7 +54,8 @@ def _decode_batches(batches):
         for upload_id, name, content in zip(ids, names, contents):
             out = {field: [] for field in schema.names}
 
-            def emit(row, col, header, value, kind):
+            def emit(row, col, header, value, kind, digest=None):
+                out["content_hash"].append(digest)
                 out["upload_id"].append(upload_id)
                 out["file_name"].append(name)
                 out["sheet_row"].append(row)
@@ -58,12 +64,14 @@ def _decode_batches(batches):
                 out["value"].append(value)
                 out["kind"].append(kind)
 
+            data = content or b""
+            digest = hashlib.sha256(data).hexdigest()
             try:
-                cells = read_first_sheet(content or b"")
+                cells = read_first_sheet(data)
             except UnreadableWorkbook as exc:
-                emit(STATUS_ROW, 0, None, str(exc), UNREADABLE)
+                emit(STATUS_ROW, 0, None, str(exc), UNREADABLE, digest)
             else:
-                emit(STATUS_ROW, 0, None, None, READABLE)
+                emit(STATUS_ROW, 0, None, None, READABLE, digest)
                 headers = {col: value for row, col, value, _ in cells if row == 1}
                 for row, col, value, kind in cells:
                     emit(row, col, headers.get(col), value, kind)
