@@ -63,19 +63,26 @@ def _member(col: str, values) -> F.Column:
     return F.col(col).isin(values)
 
 
+def _selection_condition(categories=None, regions=None, statuses=None) -> F.Column:
+    return _member("category", categories) & _member("region", regions) & _member("status", statuses)
+
+
 def selection(categories=None, regions=None, statuses=None) -> F.Column:
     """True for rows whose category, region and status are each in the chosen list.
 
     ``None`` means every non-null value of that column; an empty list selects
     nothing. Values compare exactly, so case and blanks matter. Never null.
     """
-    cond = _member("category", categories) & _member("region", regions) & _member("status", statuses)
-    return F.coalesce(cond, F.lit(False))
+    return F.coalesce(_selection_condition(categories, regions, statuses), F.lit(False))
 
 
 def filter_sales(sales: DataFrame, categories=None, regions=None, statuses=None) -> DataFrame:
-    """Rows whose category, region and status are each in the chosen list (see ``selection``)."""
-    return sales.where(selection(categories, regions, statuses))
+    """Rows whose category, region and status are each in the chosen list (see ``selection``).
+
+    The condition stays a plain conjunction so that each part reaches the
+    Parquet scan of its table.
+    """
+    return sales.where(_selection_condition(categories, regions, statuses))
 
 
 def has_sales(selected: DataFrame) -> DataFrame:

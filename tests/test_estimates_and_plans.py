@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 from danbi.plans import sales
@@ -47,8 +48,9 @@ def test_filters_reach_the_scan_and_products_are_broadcast(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     optimized = df._jdf.queryExecution().sparkPlan().toString()
-    assert "PushedFilters: [IsNotNull(category), EqualTo(category,식품)]" in optimized or "In(category" in optimized \
-        or "EqualTo(category" in optimized
+    pushed = [set(p.split(", ")) for p in re.findall(r"PushedFilters: \[([^\]]*)\]", optimized)]
+    assert {"IsNotNull(category)", "EqualTo(category,식품)"} in pushed
+    assert {"IsNotNull(region)", "IsNotNull(status)"} in pushed
 
 
 def test_top_brands_is_a_top_k_not_a_full_sort(spark, sf001):
