@@ -2,6 +2,6 @@
 
 from danbi.sources.forecasts import parse_forecast_docs
 from danbi.sources.tables import read_table
-from danbi.sources.workbooks import decode_workbooks
+from danbi.sources.workbooks import decode_workbooks, read_workbook_files
 
-__all__ = ["decode_workbooks", "parse_forecast_docs", "read_table"]
+__all__ = ["decode_workbooks", "parse_forecast_docs", "read_table", "read_workbook_files"]

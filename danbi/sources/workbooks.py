@@ -100,3 +100,20 @@ def decode_workbooks(uploads: DataFrame, files_per_task: int | None = 1) -> Data
     cells = decode_cells(uploads, files_per_task)
     return cells.where(F.col("sheet_row") > 1).select(
         "upload_id", "file_name", "sheet_row", "col", "header", "value")
+
+
+def read_workbook_files(spark, path: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Workbook files of a folder as an upload table: upload_id, file_name, uploaded_at, content.
+
+    ``binaryFile`` lists and reads the files on the executors; the upload id
+    is a 64-bit hash of the path, and the file's modification time stands in
+    for the upload time. The result feeds ``decode_workbooks`` or the
+    ingestion jobs like the stored upload table does.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
+    return files.select(
+        F.xxhash64("path").alias("upload_id"),
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+        F.col("modificationTime").alias("uploaded_at"),
+        "content",
+    )

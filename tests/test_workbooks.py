@@ -7,6 +7,7 @@ import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from danbi.plans import workbooks as wb
 from danbi.session import run_folder
@@ -154,3 +155,23 @@ def test_stream_ingest_equals_batch(spark):
     rows = stream_workbook_ingest(stream, out)
     assert _order_map(rows) == EXPECTED_ORDERS
     assert {r.upload_id: r.reason for r in wb.quarantined(spark, out).collect()}[6] == "duplicate_content"
+
+
+def test_folder_of_workbook_files(spark):
+    from danbi.sources.workbooks import read_workbook_files
+
+    folder = run_folder(spark, "test-workbook-folder")
+    import os
+    local = folder.replace("file:", "")
+    os.makedirs(local, exist_ok=True)
+    for name, data in (("a.xlsx", BOOK_A), ("b.xlsx", BOOK_B), ("notes.txt", b"made-up text, not a workbook")):
+        with open(os.path.join(local, name), "wb") as handle:
+            handle.write(data)
+    files = read_workbook_files(spark, folder)
+    assert sorted(r.file_name for r in files.collect()) == ["a.xlsx", "b.xlsx"]
+    cells = decode_workbooks(files)
+    by_file = {(r.file_name, r.sheet_row, r.col): r.value for r in cells.collect()}
+    assert by_file[("a.xlsx", 2, 3)] == "SKU-1"
+    assert by_file[("b.xlsx", 2, 1)] == "SKU-9"
+    rows = wb.ingest_workbooks(spark, files.withColumn("kind", F.lit("orders")), run_folder(spark, "test-folder-ingest"))
+    assert rows.count() == len(EXPECTED_ORDERS)
