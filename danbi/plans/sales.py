@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from danbi.functions.dates import order_month, parse_order_date
+from danbi.functions.regions import short_region
 from danbi.functions.formats import format_count, format_millions, format_percent, format_won
 from danbi.operators import approx, reports
 from danbi.operators.conform import conform_orders, conform_products
@@ -191,3 +193,13 @@ def approx_merge_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_brands(spark: SparkSession, tables_dir: str, categories=None, regions=None,
                       statuses=None) -> DataFrame:
     return approx.approx_top_brands(selected_rows(spark, tables_dir, categories, regions, statuses))
+
+
+def normalized_region_sales(spark: SparkSession, tables_dir: str, categories=None, regions=None,
+                            statuses=None) -> DataFrame:
+    """Paid amount and rows per short region name, blanks, official names and addresses folded."""
+    selected = selected_rows(spark, tables_dir, categories, regions, statuses)
+    folded = selected.select(short_region("region").alias("region"), "amount")
+    return (folded.where(F.col("region").isNotNull()).groupBy("region")
+            .agg(reports.total("amount").alias("sales"), F.count(F.lit(1)).alias("row_count"))
+            .orderBy("region"))
