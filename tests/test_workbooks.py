@@ -175,3 +175,13 @@ def test_folder_of_workbook_files(spark):
     assert by_file[("b.xlsx", 2, 1)] == "SKU-9"
     rows = wb.ingest_workbooks(spark, files.withColumn("kind", F.lit("orders")), run_folder(spark, "test-folder-ingest"))
     assert rows.count() == len(EXPECTED_ORDERS)
+
+
+def test_each_file_is_decoded_by_one_task_holding_no_other(spark):
+    from danbi.sources.workbooks import decode_cells
+
+    cells = decode_cells(_uploads(spark), files_per_task=1).withColumn("_task", F.spark_partition_id())
+    per_task = cells.groupBy("_task").agg(F.countDistinct("upload_id").alias("files")).collect()
+    per_file = cells.groupBy("upload_id").agg(F.countDistinct("_task").alias("tasks")).collect()
+    assert all(r.files == 1 for r in per_task)
+    assert all(r.tasks == 1 for r in per_file)
