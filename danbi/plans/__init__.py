@@ -2,5 +2,7 @@
 
 The folder holds one Parquet table per name (``order_lines``,
 ``product_master``, ``workbook_uploads``, ``forecast_docs``, ``places``).
-Jobs that write tables put them under the session's checkpoint folder.
+Jobs that write tables put them under the session's checkpoint folder, in a
+new folder per run, or under a caller's ``out_dir``. They never overwrite: a
+write into a path that already exists fails instead of replacing it.
 """

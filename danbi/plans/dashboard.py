@@ -141,15 +141,15 @@ def sales_dashboard(spark: SparkSession, tables_dir: str, categories=None, regio
     """
     out = out_dir or run_folder(spark, "sales_dashboard")
     groups_all = dashboard_groups(sales_rows(spark, tables_dir), categories, regions, statuses)
-    groups_all.write.mode("overwrite").parquet(f"{out}/groups")
+    groups_all.write.parquet(f"{out}/groups")
     groups = spark.read.parquet(f"{out}/groups")
 
-    groups_summary(groups).write.mode("overwrite").parquet(f"{out}/merge_summary")
-    groups_options(groups).write.mode("overwrite").parquet(f"{out}/filter_options")
+    groups_summary(groups).write.parquet(f"{out}/merge_summary")
+    groups_options(groups).write.parquet(f"{out}/filter_options")
     if _part(groups, "category").isEmpty():
         raise EmptySelection("선택한 조건에 해당하는 데이터가 없습니다. (no sales row matches the selection)")
 
-    groups_kpis(groups).write.mode("overwrite").parquet(f"{out}/kpis")
+    groups_kpis(groups).write.parquet(f"{out}/kpis")
     tables = {
         "category": reports.sales_by_category(_part(groups, "category")),
         "region": reports.region_share(_part(groups, "region")),
@@ -159,9 +159,9 @@ def sales_dashboard(spark: SparkSession, tables_dir: str, categories=None, regio
         "product": groups_products(groups),
     }
     for name, table in tables.items():
-        table.write.mode("overwrite").parquet(f"{out}/{name}")
+        table.write.parquet(f"{out}/{name}")
     products = spark.read.parquet(f"{out}/product")
-    reports.product_report(products).write.mode("overwrite").parquet(f"{out}/product_report")
+    reports.product_report(products).write.parquet(f"{out}/product_report")
 
     parts = [_long(spark.read.parquet(f"{out}/{name}"), name) for name in REPORT_KEYS]
     result = parts[0]

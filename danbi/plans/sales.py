@@ -182,7 +182,7 @@ def prepare_sales_table(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """
     out = out_dir or run_folder(spark, "sales_table")
     merged = sales_rows(spark, tables_dir)
-    merged.write.mode("overwrite").partitionBy("month").parquet(out)
+    merged.write.partitionBy("month").parquet(out)
     return spark.read.schema(merged.schema).parquet(out).select(*merged.columns)
 
 
