@@ -75,3 +75,27 @@ def streaming_category_sales(orders: DataFrame, products: DataFrame, sink_dir: s
     """Paid amount per category, largest first."""
     by_category = reports.sales_by(_selected(orders, products, categories, regions, statuses), "category")
     return _run(by_category, sink_dir, ["category"]).orderBy(F.desc("sales"), "category")
+
+
+def streaming_product_report(orders: DataFrame, products: DataFrame, sink_dir: str,
+                             categories=None, regions=None, statuses=None) -> DataFrame:
+    """Keep product-group sums up to date; return the ranked, formatted product report.
+
+    The stream keeps one state row per (name, category, brand, supplier);
+    ranking and shares are computed from the current groups when read.
+    """
+    selected = _selected(orders, products, categories, regions, statuses)
+    cond = F.lit(True)
+    for k in reports.PRODUCT_KEYS:
+        cond = cond & F.col(k).isNotNull()
+    groups = (selected.where(cond).groupBy(*reports.PRODUCT_KEYS)
+              .agg(F.sum("amount").alias("amount_sum"),
+                   F.count("quantity").alias("order_count"),
+                   F.sum("quantity").alias("quantity_sum")))
+    current = _run(groups, sink_dir, reports.PRODUCT_KEYS)
+    product_groups = current.select(
+        *reports.PRODUCT_KEYS,
+        F.coalesce(F.col("amount_sum"), F.lit(0)).cast(SUM_MONEY).alias("sales"),
+        F.col("order_count").cast("long").alias("order_count"),
+        F.coalesce(F.col("quantity_sum"), F.lit(0)).cast("long").alias("total_quantity"))
+    return reports.product_report(product_groups)

@@ -36,6 +36,10 @@ def test_streaming_sales_equal_batch(spark, sf001):
     by_category = sales_streams.streaming_category_sales(stream, products, run_folder(spark, "test-cat-sink"))
     assert by_category.collect() == sales.sales_by_category(spark, sf001).collect()
 
+    stream = sales_streams.order_stream(spark, f"{source}/*", orders.schema)
+    report = sales_streams.streaming_product_report(stream, products, run_folder(spark, "test-report-sink"))
+    assert report.collect() == sales.product_report(spark, sf001).collect()
+
 
 def test_month_of_a_late_row_is_updated(spark, sf001):
     orders = read_table(spark, sf001, "order_lines")
