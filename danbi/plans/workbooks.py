@@ -20,11 +20,12 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from danbi.operators.joins import broadcast_if_small
+from danbi.operators.reports import rank_rows
 from danbi.schema import (
     MONEY,
     ORDER_HEADERS,
@@ -282,9 +283,10 @@ def ingest_workbooks(spark: SparkSession, uploads: DataFrame, out_dir: str, kind
     pending = meta.join(progress(spark, out_dir).select("upload_id"), "upload_id", "left_anti")
     if uploads_per_batch:
         n = pending.count()
-        # Numbering needs one ordered pass over the upload metadata (no bytes).
-        order = F.row_number().over(Window.orderBy("uploaded_at", "upload_id"))
-        numbered = pending.select("upload_id", F.floor((order - 1) / uploads_per_batch).alias("_batch")).cache()
+        # Positions in upload order, ranked over range partitions of the
+        # metadata (no bytes, no single-task window).
+        ranked = rank_rows(pending, [F.asc("uploaded_at"), F.asc("upload_id")], "_pos")
+        numbered = ranked.select("upload_id", F.floor((F.col("_pos") - 1) / uploads_per_batch).alias("_batch")).cache()
         batches = range(math.ceil(n / uploads_per_batch))
         for done, index in enumerate(batches):
             if max_batches is not None and done >= max_batches:
