@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from danbi.functions.formats import format_millions, format_percent, format_won
 from danbi.schema import SUM_MONEY
+from danbi.session import checkpoint_root
 
 PRODUCT_KEYS = ["product_name", "category", "brand", "supplier"]
 DIMENSIONS = ["category", "region", "status"]
@@ -102,17 +103,21 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFra
 
     The rows are range-partitioned and sorted by ``order``; after the sort,
     ``monotonically_increasing_id`` holds the partition number in its upper
-    bits and the row's position inside the partition in its lower 33 bits. A
-    table with one row per partition turns those positions into global ones,
-    so no second shuffle of the rows is needed.
+    bits and the row's position inside the partition in its lower 33 bits. The
+    numbered rows are checkpointed (written once to the session's checkpoint
+    folder), so the per-partition sizes and the rows they offset come from the
+    same partitions however adaptive execution would re-plan two separate
+    computations; a table with one row per partition then turns positions
+    into global ones without a second shuffle of the rows.
     """
-    ordered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
-    ordered = ordered.select("*", F.shiftright("_id", 33).alias("_part"),
-                             (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))).alias("_local"))
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_root(df.sparkSession)
+    numbered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    numbered = numbered.select("*", F.shiftright("_id", 33).alias("_part"),
+                               (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))).alias("_local"))
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = ordered.join(F.broadcast(offsets), "_part")
+    ranked = numbered.join(F.broadcast(offsets), "_part")
     return (ranked.withColumn(name, (F.col("_local") + F.col("_offset") + 1).cast("int"))
             .drop("_id", "_part", "_local", "_offset"))
 

@@ -280,15 +280,17 @@ def ingest_workbooks(spark: SparkSession, uploads: DataFrame, out_dir: str, kind
     call resumes where the record ends.
     """
     meta = uploads.where(F.col("kind") == kind).select("upload_id", "uploaded_at")
-    pending = meta.join(progress(spark, out_dir).select("upload_id"), "upload_id", "left_anti")
     if uploads_per_batch:
-        n = pending.count()
-        # Positions in upload order, ranked over range partitions of the
-        # metadata (no bytes, no single-task window).
-        ranked = rank_rows(pending, [F.asc("uploaded_at"), F.asc("upload_id")], "_pos")
-        numbered = ranked.select("upload_id", F.floor((F.col("_pos") - 1) / uploads_per_batch).alias("_batch")).cache()
-        batches = range(math.ceil(n / uploads_per_batch))
-        for done, index in enumerate(batches):
+        # Batches number every upload of the kind in upload order, ranked over
+        # range partitions of the metadata (no bytes, no single-task window).
+        # The numbering does not depend on what is already recorded, so it
+        # stays the same across restarts.
+        ranked = rank_rows(meta, [F.asc("uploaded_at"), F.asc("upload_id")], "_pos")
+        numbered = ranked.select("upload_id", F.floor((F.col("_pos") - 1) / uploads_per_batch).alias("_batch"))
+        numbered = numbered.cache()
+        pending = numbered.join(progress(spark, out_dir).select("upload_id"), "upload_id", "left_anti")
+        todo = [r["_batch"] for r in pending.select("_batch").distinct().orderBy("_batch").collect()]
+        for done, index in enumerate(todo):
             if max_batches is not None and done >= max_batches:
                 break
             members = numbered.where(F.col("_batch") == index).select("upload_id")

@@ -205,3 +205,12 @@ def test_quality_checks_on_the_shuffle_path(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert unmatched == sorted(map(tuple, quality.unmatched_orders(orders, products).collect()), key=repr)
     assert summary == sorted(quality.order_quality_summary(orders, products).collect())
+
+
+def test_rank_keeps_every_row_of_a_tiny_input(spark):
+    from danbi.operators.reports import rank_rows
+    # Fewer rows than shuffle partitions: adaptive execution coalesces partitions.
+    df = spark.createDataFrame([(i, 100 - i) for i in range(6)], "a long, b long")
+    for _ in range(3):
+        ranked = rank_rows(df, [F.asc("b")])
+        assert sorted((r.a, r["rank"]) for r in ranked.collect()) == [(i, 6 - i) for i in range(6)]
