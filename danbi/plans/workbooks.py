@@ -17,7 +17,6 @@ and a file whose bytes repeat an earlier upload of the same kind is skipped.
 
 from __future__ import annotations
 
-import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
