@@ -29,16 +29,24 @@ _SLASH_OR_DOT = r"^\d{4}([/.])\d{2}\1\d{2}$"
 _COMPACT = r"^\d{8}$"
 
 
+# Every character that counts as white space, such as tabs, no-break and full-width spaces.
+WHITE_SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+
+
+def trim_white_space(col: Column | str) -> Column:
+    return F.trim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE))
+
+
 def parse_order_date(col: Column | str) -> Column:
     """Wall-clock TIMESTAMP_NTZ of an order-date text, null when unreadable.
 
-    Accepts, after trimming blanks, exactly the forms of ``ORDER_DATE_FORMATS``.
+    Accepts, after trimming white space, exactly the forms of ``ORDER_DATE_FORMATS``.
     Each row is parsed on its own, so mixed formats in one table are fine and
     the result never depends on row order. Impossible calendar dates such as
     2024-02-30 give null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    text = F.trim(c)
+    text = trim_white_space(c)
     iso = (F.when(text.rlike(_ISO), text)
            .when(text.rlike(_SLASH_OR_DOT), F.translate(text, "/.", "--"))
            .when(text.rlike(_COMPACT), F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2),

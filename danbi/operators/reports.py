@@ -117,6 +117,7 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFra
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # The numbered rows are in order and stay so: the few offsets come to them.
     ranked = numbered.join(F.broadcast(offsets), "_part")
     return (ranked.withColumn(name, (F.col("_local") + F.col("_offset") + 1).cast("int"))
             .drop("_id", "_part", "_local", "_offset"))
@@ -126,28 +127,34 @@ def product_rank(products: DataFrame) -> DataFrame:
     """Rank product groups by sales, ties apart by the group key ascending."""
     order = [F.desc("sales")] + [F.asc(k) for k in PRODUCT_KEYS]
     ranked = rank_rows(products, order)
-    return ranked.select("rank", *PRODUCT_KEYS, "sales", "order_count", "total_quantity").orderBy("rank")
+    return ranked.select("rank", *PRODUCT_KEYS, "sales", "order_count", "total_quantity")
 
 
 def product_share(products: DataFrame) -> DataFrame:
-    """Share of each group in the sales of all product groups (not the KPI total)."""
+    """Share of each group in the sales of all product groups (not the KPI total).
+
+    The groups are written once, in order, and their total is taken from there.
+    """
+    checkpoint_root(products.sparkSession)
+    return _with_share(products.orderBy(F.desc("sales"), *PRODUCT_KEYS).checkpoint(eager=True))
+
+
+def _with_share(products: DataFrame) -> DataFrame:
     whole = products.agg(F.sum("sales").alias("_whole"))
     return (products.crossJoin(F.broadcast(whole))
             .withColumn("share_pct", _ratio_pct(F.col("sales"), F.col("_whole")))
-            .drop("_whole")
-            .orderBy(F.desc("sales"), *PRODUCT_KEYS))
+            .drop("_whole"))
 
 
 def product_report(products: DataFrame) -> DataFrame:
     """Ranked product table with won text and share text, for display."""
-    shared = product_share(products)
-    ranked = rank_rows(shared, [F.desc("sales")] + [F.asc(k) for k in PRODUCT_KEYS])
-    return ranked.select(
+    ranked = rank_rows(products, [F.desc("sales")] + [F.asc(k) for k in PRODUCT_KEYS])
+    return _with_share(ranked).select(
         "rank", *PRODUCT_KEYS,
         format_won("sales").alias("sales_text"),
         "order_count", "total_quantity",
         format_percent("share_pct").alias("share_text"),
-    ).orderBy("rank")
+    )
 
 
 def brand_chart(selected: DataFrame, n: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from danbi.functions.dates import order_month, parse_order_date
 from danbi.operators.conform import check_orders, check_products
-from danbi.operators.joins import DEFAULT_BROADCAST_ROWS, SALTS, null_safe_join
+from danbi.operators.joins import null_safe_join
 
 KEY = "product_id"
 
@@ -15,18 +15,13 @@ KEY = "product_id"
 DETAIL_COLUMNS = ["order_id", "order_date", "product_name", "brand", "region", "status", "quantity", "amount"]
 
 
-def enrich_orders(orders: DataFrame, products: DataFrame,
-                  broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS, salts: int | None = SALTS) -> DataFrame:
+def enrich_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Left-join each order row to every product row with an equal product code.
 
     Codes compare exactly and null matches null; duplicate codes on the
     product side multiply order rows, and unmatched orders keep null product
     columns. Columns other than the key that both sides carry get ``_x`` and
-    ``_y`` suffixes. The product side is broadcast when its size is checked
-    small; otherwise both sides are shuffled, and the order rows of hot
-    product codes (one code may hold a large share of all orders, and the
-    null code collects every order without one) are salted over ``salts``
-    tasks. ``salts=None`` leaves skew to adaptive execution alone.
+    ``_y`` suffixes.
     """
     o_schema, p_schema = orders.schema, products.schema
     o_type, p_type = o_schema[KEY].dataType, p_schema[KEY].dataType
@@ -39,19 +34,18 @@ def enrich_orders(orders: DataFrame, products: DataFrame,
         left = orders.select(*[F.col(c).alias(c + "_x" if c in shared else c) for c in o_cols])
     right = products.select(F.col(KEY).alias("_pid"),
                             *[F.col(c).alias(c + "_y" if c in shared else c) for c in p_cols if c != KEY])
-    joined = null_safe_join(left, right, KEY, "_pid", "left", broadcast_rows, salts)
+    joined = null_safe_join(left, right, KEY, "_pid", "left")
     return joined.drop("_pid")
 
 
-def prepare_sales(orders: DataFrame, products: DataFrame,
-                  broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def prepare_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Merged sales rows: every order and product column, ``order_ts`` and ``month``.
 
     Both inputs are checked for their required columns before the join.
     """
     orders = check_orders(orders)
     products = check_products(products)
-    merged = enrich_orders(orders, products, broadcast_rows)
+    merged = enrich_orders(orders, products)
     ts = parse_order_date("order_date")
     return merged.select("*", ts.alias("order_ts"), order_month(ts).alias("month"))
 

@@ -182,7 +182,8 @@ def prepare_sales_table(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """
     out = out_dir or run_folder(spark, "sales_table")
     merged = sales_rows(spark, tables_dir)
-    merged.write.partitionBy("month").parquet(out)
+    # Rows of a month meet in files of a sensible size, whatever the number of tasks before.
+    merged.hint("rebalance", "month").write.partitionBy("month").parquet(out)
     return spark.read.schema(merged.schema).parquet(out).select(*merged.columns)
 
 

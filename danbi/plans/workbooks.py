@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from danbi.operators.joins import broadcast_if_small
+from danbi.functions.dates import trim_white_space
 from danbi.operators.reports import rank_rows
 from danbi.schema import (
     MONEY,
@@ -130,7 +130,7 @@ def _header_map(cells: DataFrame, headers) -> DataFrame:
     """Per upload and table column: the first sheet column whose trimmed header names it."""
     names = {alias: name for _, aliases, name in headers for alias in aliases}
     found = (cells.where(F.col("sheet_row") == 1)
-             .select("upload_id", "col", _lookup(names, F.trim("value")).alias("name"))
+             .select("upload_id", "col", _lookup(names, trim_white_space("value")).alias("name"))
              .where(F.col("name").isNotNull()))
     return found.groupBy("upload_id", "name").agg(F.min("col").alias("col"))
 
@@ -142,7 +142,7 @@ def _verdicts(files: DataFrame, cells: DataFrame, prior: DataFrame, headers, req
               .select("upload_id", (F.col("kind") == READABLE).alias("readable"), "content_hash"))
     files = files.drop("content").join(status, "upload_id", "left")
     present = (cells.where(F.col("sheet_row") == 1)
-               .select("upload_id", _lookup(canonical, F.trim("value")).alias("canon"))
+               .select("upload_id", _lookup(canonical, trim_white_space("value")).alias("canon"))
                .groupBy("upload_id").agg(F.collect_set("canon").alias("present")))
     required_arr = F.array(*[F.lit(h) for h in required])
     seen = prior.select("content_hash", "uploaded_at", "upload_id").unionByName(
@@ -162,11 +162,11 @@ def _verdicts(files: DataFrame, cells: DataFrame, prior: DataFrame, headers, req
         F.when(reason == "missing_columns", missing).otherwise(F.array().cast("array<string>")).alias("missing"))
 
 
-def _pivot(cells: DataFrame, accepted: DataFrame, headers, broadcast_rows=1_000_000) -> DataFrame:
+def _pivot(cells: DataFrame, accepted: DataFrame, headers) -> DataFrame:
     """One row per non-empty data row of the accepted uploads, value and kind per column."""
-    hmap = broadcast_if_small(_header_map(cells, headers), broadcast_rows)
+    hmap = _header_map(cells, headers)
     data = (cells.where(F.col("sheet_row") > 1)
-            .join(broadcast_if_small(accepted.select("upload_id", "uploaded_at"), broadcast_rows), "upload_id")
+            .join(accepted.select("upload_id", "uploaded_at"), "upload_id")
             .join(hmap, ["upload_id", "col"], "left"))
     names = [name for _, _, name in headers]
     aggs = [F.first("file_name").alias("file_name"), F.first("uploaded_at").alias("uploaded_at")]
@@ -266,7 +266,7 @@ def ingest_batch(spark: SparkSession, uploads: DataFrame, out_dir: str, kind: st
     (verdicts.select("upload_id", "kind", "uploaded_at", "content_hash",
                      F.coalesce("reason", F.lit("accepted")).alias("outcome"),
                      F.lit(attempt).alias("attempt"))
-     .coalesce(1).write.parquet(f"{out_dir}/_progress/attempt={attempt}"))
+     .write.parquet(f"{out_dir}/_progress/attempt={attempt}"))
     return attempt
 
 

@@ -73,7 +73,7 @@ def plain_number(text: str) -> str:
         value = Decimal(text.strip())
     except InvalidOperation:
         return text
-    if not value.is_finite():
+    if not value.is_finite() or abs(value.adjusted()) > 308:  # beyond what a spreadsheet can hold
         return text
     if value == value.to_integral_value():
         return str(int(value))
@@ -114,8 +114,18 @@ def _resolve(target: str) -> str:
 def read_first_sheet(data: bytes):
     """Non-empty cells ``(row, col, value, kind)`` of the first sheet.
 
-    Raises ``UnreadableWorkbook`` when the bytes are not a readable workbook.
+    Raises ``UnreadableWorkbook`` when the bytes are not a readable workbook,
+    whatever is wrong with them: one file never stops the others.
     """
+    try:
+        return _first_sheet_cells(data)
+    except UnreadableWorkbook:
+        raise
+    except Exception as exc:
+        raise UnreadableWorkbook(type(exc).__name__) from exc
+
+
+def _first_sheet_cells(data: bytes):
     try:
         archive = zipfile.ZipFile(io.BytesIO(data))
         workbook = ET.fromstring(archive.read("xl/workbook.xml"))
@@ -157,19 +167,22 @@ def read_first_sheet(data: bytes):
 
     cells = []
     try:
-        row_number = 0
-        for _, elem in ET.iterparse(io.BytesIO(sheet_xml), events=("end",)):
+        row_number = col = 0
+        for event, elem in ET.iterparse(io.BytesIO(sheet_xml), events=("start", "end")):
             if elem.tag == _q("row"):
-                elem.clear()
+                # References are optional: a row or cell without one follows the last.
+                if event == "start":
+                    row_number, col = int(elem.get("r") or row_number + 1), 0
+                else:
+                    elem.clear()
                 continue
-            if elem.tag != _q("c"):
+            if elem.tag != _q("c") or event == "start":
                 continue
-            ref = elem.get("r")
-            match = _REF.fullmatch(ref) if ref else None
+            match = _REF.fullmatch(elem.get("r") or "")
             if match:
                 col, row_number = _column_number(match.group(1)), int(match.group(2))
             else:
-                col = (cells[-1][1] + 1) if cells and cells[-1][0] == row_number else 1
+                col += 1
             cell = _cell_value(elem, shared, date_styles, date1904)
             if cell is not None:
                 cells.append((row_number, col, cell[0], cell[1]))

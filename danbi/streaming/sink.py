@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from danbi.operators.joins import broadcast_if_small
 
 LOG_SCHEMA = T.StructType([
     T.StructField("epoch", T.LongType()),
@@ -45,7 +44,7 @@ def read_changelog(spark: SparkSession, sink_dir: str, schema: T.StructType, key
     stored = T.StructType(list(schema.fields) + [T.StructField("_folder", T.StringType())])
     changes = (spark.read.schema(stored).option("recursiveFileLookup", "true")
                .parquet(f"{sink_dir}/changes"))
-    recorded = changes.join(broadcast_if_small(log.withColumnRenamed("folder", "_folder")), "_folder")
+    recorded = changes.join(log.withColumnRenamed("folder", "_folder"), "_folder")
     version = F.struct(F.col("epoch"), F.col("written_at"), F.col("_folder"))
     if keys:
         latest = recorded.groupBy(*keys).agg(F.max(version).alias("_latest"))

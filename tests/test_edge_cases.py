@@ -149,6 +149,9 @@ def test_date_forms(spark):
                                                 order_month(parse_order_date("d")).alias("m")).collect()}
     assert got[" 2024-01-05 "][1] == got["20240105"][1] == "2024-01"
     assert str(got["2024-01-05T10:11:12"][0]) == "2024-01-05 10:11:12"
+    spaced = [f"{c}2024-01-05{c}" for c in "\t\n\r\u00a0\u3000"]
+    df = spark.createDataFrame([(t,) for t in spaced], "d string")
+    assert {str(r.ts) for r in df.select(parse_order_date("d").alias("ts")).collect()} == {"2024-01-05 00:00:00"}
     for bad in ("2024-02-30", "미정", "", None, "0000-00-00", "13/45/2024", "2024-01-05 10:11"):
         assert got[bad] == (None, "NaT")
 
@@ -160,35 +163,15 @@ def test_shuffle_join_path_matches_broadcast(spark, sf001):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = enrich_orders(orders, products, broadcast_rows=0, salts=None)
+        shuffled = enrich_orders(orders, products)
         plan = shuffled._jdf.queryExecution().sparkPlan().toString()
         assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
         shuffled_rows = shuffled.collect()
-        salted_rows = enrich_orders(orders, products, broadcast_rows=0, salts=8).collect()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     broadcast_rows = enrich_orders(orders, products).collect()
     want = sorted(map(tuple, broadcast_rows), key=repr)
     assert sorted(map(tuple, shuffled_rows), key=repr) == want
-    assert sorted(map(tuple, salted_rows), key=repr) == want
-
-
-def test_salted_join_splits_a_hot_key(spark):
-    from danbi.operators.joins import hot_keys, salted_left_join
-    # Made-up rows: a third of the orders share one code, many have none.
-    orders = spark.createDataFrame(
-        [(i, "HOT" if i % 3 == 0 else (None if i % 7 == 0 else f"K{i % 50}")) for i in range(3000)],
-        "order_id long, product_id string")
-    products = spark.createDataFrame([("HOT", "a"), ("HOT", "b"), (None, "n")] + [(f"K{i}", "k") for i in range(40)],
-                                     "_pid string, name string")
-    hot = {r._hot_key for r in hot_keys(orders, "product_id", share=0.05, fraction=0.5).collect()}
-    assert hot == {"HOT", None}
-    salted = salted_left_join(orders, products, "product_id", "_pid", salts=8)
-    plain = orders.join(products, orders["product_id"].eqNullSafe(products["_pid"]), "left")
-    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
-    salt_count = (orders.join(F.broadcast(hot_keys(orders, "product_id", share=0.05, fraction=0.5)),
-                              orders["product_id"].eqNullSafe(F.col("_hot_key"))).count())
-    assert salt_count == sum(1 for i in range(3000) if i % 3 == 0 or i % 7 == 0)
 
 
 def test_quality_checks_on_the_shuffle_path(spark, sf001):
@@ -199,8 +182,8 @@ def test_quality_checks_on_the_shuffle_path(spark, sf001):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        unmatched = sorted(map(tuple, quality.unmatched_orders(orders, products, broadcast_rows=0).collect()), key=repr)
-        summary = sorted(quality.order_quality_summary(orders, products, broadcast_rows=0).collect())
+        unmatched = sorted(map(tuple, quality.unmatched_orders(orders, products).collect()), key=repr)
+        summary = sorted(quality.order_quality_summary(orders, products).collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert unmatched == sorted(map(tuple, quality.unmatched_orders(orders, products).collect()), key=repr)
