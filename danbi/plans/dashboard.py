@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from danbi.operators import reports
-from danbi.operators.sales import selection
+from danbi.operators.joins import null_safe_join
+from danbi.operators.sales import filter_sales, prepare_sales, selection
 from danbi.plans.sales import sales_rows
+from danbi.plans.workbooks import ORDERS, PRODUCTS, ingest_order_workbooks, ingest_product_workbooks, progress
 from danbi.schema import SUM_MONEY
 from danbi.session import run_folder
 
@@ -49,10 +51,19 @@ REPORT_KEYS = {
 }
 
 
+# Reports of the selection summary, with what each groups by beside category, region and status.
+SUMMARY_REPORTS = {"total": [], "month": ["month"], "brand": ["brand"], "product": ["product_name", "brand", "supplier"]}
+SUMMARY_KEYS = ["category", "region", "status", "month", "product_name", "brand", "supplier"]
+
+
 class EmptySelection(RuntimeError):
     """The selection holds no sales row, so the reports are not computed."""
 
 
+class NoWorkbooks(RuntimeError):
+    """No upload of a kind that the dashboard needs was accepted."""
+
+
 def _grouping_id(columns: list[str]) -> int:
     """Spark's grouping_id() of a set: a 1 bit for every grouping column left out."""
     n = len(GROUP_COLUMNS)
@@ -135,12 +146,18 @@ def _long(df: DataFrame, report: str) -> DataFrame:
 
 def sales_dashboard(spark: SparkSession, tables_dir: str, categories=None, regions=None, statuses=None,
                     out_dir: str | None = None) -> DataFrame:
+    """The dashboard of the folder's order table and product master (see ``write_dashboard``)."""
+    return write_dashboard(sales_rows(spark, tables_dir), out_dir or run_folder(spark, "sales_dashboard"),
+                           categories, regions, statuses)
+
+
+def write_dashboard(sales: DataFrame, out: str, categories=None, regions=None, statuses=None) -> DataFrame:
     """Write summary, options, KPIs, each report and the product report; return all groups.
 
     Raises ``EmptySelection`` when the selection holds no row.
     """
-    out = out_dir or run_folder(spark, "sales_dashboard")
-    groups_all = dashboard_groups(sales_rows(spark, tables_dir), categories, regions, statuses)
+    spark = sales.sparkSession
+    groups_all = dashboard_groups(sales, categories, regions, statuses)
     groups_all.write.parquet(f"{out}/groups")
     groups = spark.read.parquet(f"{out}/groups")
 
@@ -168,3 +185,61 @@ def sales_dashboard(spark: SparkSession, tables_dir: str, categories=None, regio
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def latest_product_rows(products: DataFrame) -> DataFrame:
+    """Per product code (null as one), the ingested rows of the latest workbook that lists it.
+
+    A code that this workbook lists several times keeps all those rows.
+    """
+    latest = products.groupBy(F.col("product_id").alias("_pid")).agg(
+        F.max(F.struct("updated_at", "upload_id")).alias("_latest"))
+    return (null_safe_join(products, latest, "product_id", "_pid", "inner")
+            .where(F.struct("updated_at", "upload_id").eqNullSafe(F.col("_latest")))
+            .select(*products.columns))
+
+
+def workbook_dashboard(spark: SparkSession, tables_dir: str, categories=None, regions=None, statuses=None,
+                       out_dir: str | None = None) -> DataFrame:
+    """The whole dashboard from the uploaded order and product workbooks.
+
+    Rejected uploads are listed in each ingestion's quarantine. A later product
+    workbook replaces what earlier ones said about a product. Raises
+    ``NoWorkbooks`` unless uploads of both kinds were accepted.
+    """
+    out = out_dir or run_folder(spark, "workbook_dashboard")
+    orders = ingest_order_workbooks(spark, tables_dir, f"{out}/{ORDERS}")
+    products = ingest_product_workbooks(spark, tables_dir, f"{out}/{PRODUCTS}")
+    for kind in (ORDERS, PRODUCTS):
+        if progress(spark, f"{out}/{kind}").where("outcome = 'accepted'").isEmpty():
+            raise NoWorkbooks(f"no {kind} workbook was accepted; {out}/{kind}/quarantine lists the reasons")
+    sales = prepare_sales(orders.drop("upload_id"), latest_product_rows(products).drop("upload_id", "sheet_row"))
+    return write_dashboard(sales, f"{out}/dashboard", categories, regions, statuses)
+
+
+def selection_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write sums and counts per filter value, from which any selection's reports add up.
+
+    ``report`` names the grouping; rows of the brand and product groupings
+    have no null key, and keys outside a grouping are null.
+    """
+    out = out_dir or run_folder(spark, "selection_summary")
+    rows = filter_sales(sales_rows(spark, tables_dir)).select(*SUMMARY_KEYS, "amount", "quantity")
+    filters = ["category", "region", "status"]
+    sets = [[F.col(c) for c in filters + keys] for keys in SUMMARY_REPORTS.values()]
+    grouped = rows.groupingSets(sets, *map(F.col, SUMMARY_KEYS)).agg(
+        reports.total("amount").alias("sales"), F.count(F.lit(1)).alias("row_count"),
+        F.count("amount").alias("amount_count"), F.count("quantity").alias("quantity_count"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_quantity"),
+        *(F.grouping(c).alias(f"_no_{c}") for c in ("month", "brand", "product_name")))
+    report = (F.when(F.col("_no_month") == 0, "month").when(F.col("_no_product_name") == 0, "product")
+              .when(F.col("_no_brand") == 0, "brand").otherwise("total"))
+    named = grouped.withColumn("report", report)
+    whole = F.lit(True)
+    for name in ("brand", "product"):
+        for key in SUMMARY_REPORTS[name]:
+            whole = whole & ((F.col("report") != name) | F.col(key).isNotNull())
+    summary = named.where(whole).select("report", *SUMMARY_KEYS, "sales", "row_count", "amount_count",
+                                        "quantity_count", "total_quantity")
+    summary.write.parquet(out)
+    return spark.read.schema(summary.schema).parquet(out)

@@ -316,9 +316,13 @@ def ingest_product_workbooks(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def malformed_workbooks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The quarantine list of both ingestions: each rejected or skipped upload once."""
-    out = out_dir or run_folder(spark, "workbook_quarantine")
-    uploads = read_table(spark, tables_dir, "workbook_uploads")
-    for kind in (ORDERS, PRODUCTS):
-        ingest_workbooks(spark, uploads, f"{out}/{kind}", kind)
-    return quarantined(spark, f"{out}/{ORDERS}").unionByName(quarantined(spark, f"{out}/{PRODUCTS}"))
+    """Each upload that the ingestions reject or skip, with the reason, without ingesting any.
+
+    Every file is decoded once, and only its state and header row are written.
+    """
+    out = out_dir or run_folder(spark, "workbook_headers")
+    uploads = read_table(spark, tables_dir, "workbook_uploads").where(F.col("kind").isin(*KINDS))
+    decode_cells(uploads, files_per_task=8).where(F.col("sheet_row") <= 1).write.parquet(out)
+    cells, prior = spark.read.parquet(out), spark.createDataFrame([], PROGRESS_SCHEMA)
+    orders, products = (_verdicts(_files(uploads, kind), cells, prior, *KINDS[kind]) for kind in (ORDERS, PRODUCTS))
+    return orders.unionByName(products).where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.names)
