@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from danbi.operators.joins import null_safe_join
+from danbi.operators.reports import rank_rows
 from danbi.session import ship_package
 from danbi.sources.xlsx import UnreadableWorkbook, read_first_sheet
 
@@ -82,16 +84,20 @@ def decode_cells(uploads: DataFrame, files_per_task: int | None = None) -> DataF
     """Status and cell rows of every upload (columns ``upload_id``, ``file_name``, ``content``).
 
     ``files_per_task`` spreads the files over ``ceil(n / files_per_task)``
-    range partitions of ``upload_id``; by default the input partitioning is
-    kept. Each file is decoded inside one task and its cells are emitted as
+    partitions by ``upload_id``: about that many in each, or exactly one if it
+    is 1. By default the input partitioning is kept. Each file is decoded inside one task and its cells are emitted as
     one Arrow batch; ``spark.sql.execution.arrow.maxBytesPerBatch`` bounds the
     bytes of files handed to the Python worker at once.
     """
     ship_package(uploads.sparkSession)
     files = uploads.select("upload_id", "file_name", "content")
-    if files_per_task:
-        n = max(1, math.ceil(files.count() / files_per_task))
-        files = files.repartitionByRange(n, "upload_id")
+    if files_per_task == 1:
+        # Numbered ids, without the bytes, name each file's own partition.
+        ids = rank_rows(files.select("upload_id").distinct(), [F.asc("upload_id")], "_place")
+        numbered = null_safe_join(files, ids.withColumnRenamed("upload_id", "_id"), "upload_id", "_id", "inner")
+        files = numbered.repartitionById(max(1, ids.count()), F.col("_place") - 1).select(*files.columns)
+    elif files_per_task:
+        files = files.repartition(max(1, math.ceil(files.count() / files_per_task)), "upload_id")
     return files.mapInArrow(_decode_batches, CELL_SCHEMA)
 
 
