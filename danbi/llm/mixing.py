@@ -90,9 +90,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: f
             break
     # The last bucket holds one document; it goes in if that brings the source nearer to its target.
     same_bucket = F.shiftrightunsigned("d.hashed", rest - DIGIT_BITS) == F.shiftrightunsigned("b.threshold", rest - DIGIT_BITS)
-    once_more = (F.col("budget") > 0) & ((F.col("hashed") < F.col("threshold"))
-                                         | (same_bucket & (F.col("docs") > 0) & (F.col("size") <= 2 * F.col("budget")))
-                                         | (F.col("docs") == 0))
+    # What lies under the threshold goes in even if it used up the whole budget.
+    once_more = (F.col("hashed") < F.col("threshold")) | ((F.col("budget") > 0) & (
+        (same_bucket & (F.col("docs") > 0) & (F.col("size") <= 2 * F.col("budget"))) | (F.col("docs") == 0)))
     return sized.alias("d").join(bounds.alias("b"), same_source).select(
         F.col("id").alias(key), "size", "source_size", "target",
         (F.col("size") * (F.col("copies") + F.when(once_more, 1).otherwise(0))).alias("taken"))
