@@ -3,6 +3,7 @@
 Every record is a gzip member of its own. The reader checks each member and
 record; where a check fails it looks for the next member or version line that
 holds a valid record, reads on from there, and reports the bytes between as a gap.
+Members of other writers may hold many records: a damaged one costs none of the others.
 """
 
 from __future__ import annotations
@@ -23,13 +24,19 @@ from danbi.llm.common import map_batches, utf8
 from danbi.session import ship_package
 
 GZIP = 31  # zlib's window setting for gzip members
-START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+START = re.compile(rb"\x1f\x8b\x08|" + VERSION.pattern)
+CUT = "truncated member"
 BREAK = b"\r\n\r\n"
 STEP = 1 << 16
 
 
 class Record(NamedTuple):
-    """A record, or a gap that could not be read: then ``error`` says why and ``headers`` is empty."""
+    """A record, or a gap that could not be read: then ``error`` says why and ``headers`` is empty.
+
+    A record with an ``error`` was read from a member that fails its checksum. It is
+    complete, but its headers may be wrong.
+    """
 
     start: int
     end: int
@@ -91,15 +98,34 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, records_pe
      .option("lineSep", member(b"").decode("latin-1")).text(path))
 
 
-def unpack(data: memoryview, start: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``start``, and where it ends."""
-    unpacker, parts, at = zlib.decompressobj(GZIP), [], start
+def unpack(data: memoryview, start: int) -> tuple[bytes, int, str | None]:
+    """The content of the gzip member at ``start``, where it ends, and what is wrong with it: then both reach up to the fault."""
+    unpacker, parts, at, step = zlib.decompressobj(GZIP), [], start, STEP
     while not unpacker.eof:
         if at >= len(data):
-            raise ValueError("truncated member")
-        parts.append(unpacker.decompress(data[at:at + STEP]))
-        at += STEP
-    return b"".join(parts), min(at, len(data)) - len(unpacker.unused_data)
+            return b"".join(parts), len(data), CUT
+        before = unpacker.copy() if step > 1 else None
+        try:
+            parts.append(unpacker.decompress(data[at:at + step]))
+        except zlib.error as failure:
+            if before is None:
+                return b"".join(parts), at, str(failure)
+            unpacker, step = before, 1  # again byte by byte, for what comes before the fault
+            continue
+        at += step
+    return b"".join(parts), min(at, len(data)) - len(unpacker.unused_data), None
+
+
+def digest_holds(said: str, payload: bytes) -> bool:
+    """Whether a payload has the digest that its record names; true if the algorithm or notation is unknown."""
+    name, _, value = said.rpartition(":")
+    name = name.lower().replace("-", "") or "sha1"
+    if name not in ("md5", "sha1", "sha256", "sha384", "sha512"):
+        return True
+    found = hashlib.new(name, payload).digest()
+    value = value.rstrip("=").lower()
+    notations = [n for n in (found.hex(), base64.b32encode(found).decode().rstrip("=").lower()) if len(n) == len(value)]
+    return not notations or value in notations
 
 
 def parse(data: bytes, start: int = 0) -> tuple[dict[str, str], bytes, int]:
@@ -117,37 +143,61 @@ def parse(data: bytes, start: int = 0) -> tuple[dict[str, str], bytes, int]:
     if data[end:end + len(BREAK)] != BREAK:
         raise ValueError("wrong content length")
     block = data[head + len(BREAK):end]
-    if headers.get("warc-type") == "response" and (said := headers.get("warc-payload-digest", "").removeprefix("sha1:")):
-        if digest(block.partition(BREAK)[2]) != said:
+    if headers.get("warc-type") == "response" and (said := headers.get("warc-payload-digest")):
+        if not digest_holds(said, block.partition(BREAK)[2]):
             raise ValueError("wrong payload digest")
     return headers, block, end + len(BREAK)
 
 
+def read_member(data: memoryview, start: int) -> tuple[list[Record], int, str | None]:
+    """The records and gaps of the gzip member at ``start``, where it ends, and why it is not whole, if so."""
+    content, end, fault = unpack(data, start)
+    found, at = [], 0
+    while at < len(content):
+        try:
+            headers, block, at = parse(content, at)
+            found.append(Record(start, end, headers, block))
+        except ValueError as failure:
+            if not found or found[-1].headers:
+                found.append(Record(start, end, {}, b"", str(failure)))
+            following = VERSION.search(content, at + 1)
+            at = following.start() if following else len(content)
+    records = [r for r in found if r.headers]
+    if fault is None:
+        return (found, end, None) if records or not found else ([], end, found[0].error)
+    if len(found) < 2:
+        return [], end, fault  # the fault is in the only record
+    # What came before a cut is sound; any other fault may be in the headers of any record.
+    return [r._replace(error=None if fault == CUT else fault) for r in records], end, fault
+
+
 def salvage(data: bytes) -> Iterator[Record]:
-    """The records of an archive, gzipped or plain, and the gaps between valid ones."""
+    """The records of an archive, gzipped or plain, and the gaps between valid ones.
+
+    Records and gaps within a gzip member have the member's place. A member that is
+    not whole gives the records that can be read, and then counts as a gap.
+    """
     view, at, gap, error = memoryview(data), 0, None, ""
     while at < len(data):
-        try:
-            if data.startswith(b"\x1f\x8b", at):
-                content, end = unpack(view, at)
-                found, inside = [], 0
-                while inside < len(content):
-                    headers, block, inside = parse(content, inside)
-                    found.append(Record(at, end, headers, block))
-            else:
+        if data.startswith(b"\x1f\x8b", at):
+            found, end, fault = read_member(view, at)
+        else:
+            try:
                 headers, block, end = parse(data, at)
-                found = [Record(at, end, headers, block)]
-        except (ValueError, zlib.error) as failure:
-            if gap is None:
-                gap, error = at, str(failure)
-            following = START.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
+                found, fault = [Record(at, end, headers, block)], None
+            except ValueError as failure:
+                found, fault = [], str(failure)
         if gap is not None and found:
             yield Record(gap, at, {}, b"", error)
             gap = None
         yield from found
-        at = end
+        if fault is None:
+            at = end
+            continue
+        if gap is None:
+            gap, error = at, fault
+        following = START.search(data, at + 1)
+        at = following.start() if following else len(data)
     if gap is not None:
         yield Record(gap, len(data), {}, b"", error)
 
@@ -160,6 +210,8 @@ COLUMNS = {"file": pa.string(), "start": pa.int64(), "end": pa.int64(), "record_
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """A row per record of the archives in ``path``, and one per gap, whose ``error`` is not null.
 
+    Records of a member that fails its checksum have an ``error`` too, besides their fields.
+
     ``payload_bytes`` and ``payload_digest`` are those of the whole payload, for revisits
     too; ``payload`` is null for them, and for all if ``payloads`` is false.
     """
@@ -168,7 +220,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     def row(file: str, r: Record) -> tuple:
         http, _, payload = r.block.partition(BREAK)
         size = re.search(rb"(?im)^content-length: *(\d+)", http)
-        stored = r.headers.get("warc-type") != "revisit" and r.error is None
+        stored = bool(r.headers) and r.headers.get("warc-type") != "revisit"
         return (file, r.start, r.end, r.headers.get("warc-record-id"), r.headers.get("warc-type"), r.headers.get("warc-refers-to"),
                 r.headers.get("warc-target-uri"), len(payload) if stored else int(size[1]) if size else None,
                 digest(payload) if stored else r.headers.get("warc-payload-digest", "").removeprefix("sha1:") or None,
