@@ -37,6 +37,12 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.
     return df.mapInArrow(run, schema)
 
 
+def map_stream(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Apply a function to each partition's stream of Arrow batches, for work that goes on from one batch to the next."""
+    ship_package(df.sparkSession)
+    return df.mapInArrow(run, schema)
+
+
 def utf8(column: str | Column) -> Column:
     """The UTF-8 bytes of a text column, empty for null."""
     column = F.col(column) if isinstance(column, str) else column

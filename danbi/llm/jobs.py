@@ -22,6 +22,7 @@ from danbi.llm.near_duplicates import near_duplicates
 from danbi.llm.quality import judge_quality
 from danbi.llm.token_counts import count_tokens
 from danbi.llm.toxicity import learn_toxicity, score_toxicity
+from danbi.llm.vector_codes import compress_vectors
 from danbi.llm.warc import read_archives, write_archives
 from danbi.session import run_folder
 
@@ -96,3 +97,8 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs, held_out = table(spark, tables, "documents"), fold("doc_id", 3) == 1
     found = identify_languages(docs, learn_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Code of every embedding and what it loses by it."""
+    return compress_vectors(table(spark, tables, "embeddings"))
