@@ -7,7 +7,6 @@ smallest loss against all predictions. A text between two codewords is ambiguous
 
 from __future__ import annotations
 
-import re
 from itertools import product
 
 import numpy as np
@@ -19,7 +18,6 @@ from danbi.llm.common import map_batches, share, utf8
 
 SLOTS = 1 << 16
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 STEP = 1 << 19
 
 
@@ -108,7 +106,7 @@ def identify_languages(docs: DataFrame, model: Model, ambiguous: float = 0.5, ke
         judge = shared.value.judge if shared.value.languages else None
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-            judged = [judge(data) if judge and LETTER.search(data.decode()) else (UNDETERMINED, 0.0)
+            judged = [judge(data) if judge and any(map(str.isalpha, data.decode())) else (UNDETERMINED, 0.0)
                       for data in (value.as_py() for value in batch.column(1))]
             langs, scores = zip(*judged, strict=True)
             return pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["id", "lang_pred", "score"])

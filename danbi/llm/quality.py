@@ -3,13 +3,17 @@
 A text whose statistics lie far from its group's, by Mahalanobis distance, is
 rejected. Location and covariance of a group come from the three quarters of it
 that lie closest together (minimum covariance determinant), so that junk does
-not stretch the yardstick: starting from medians, keep the nearest rows,
-estimate again from them, and repeat. Every step is an aggregation over all rows.
+not stretch the yardstick: keep the rows nearest to a first estimate,
+estimate again from them, and repeat. Of two starts, medians and means, the one that ends
+with the smaller determinant counts. Every step is an aggregation over all rows.
+
+The fewer rows a group has, the more it borrows from its language's estimate, and that one from
+the estimate of all texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,6 +42,8 @@ FEATURES = {
 }
 KEPT_SHARE = 0.75
 STEPS = 3
+BORROWED = 200  # rows that a group's wider group counts for in its estimate
+WIDE = 3.0  # spread, in units of the least one, that is assumed where there are no rows
 
 
 def repeated_words(texts: list[list[bytes]]) -> np.ndarray:
@@ -100,54 +106,100 @@ def squared_distance() -> Column:
     return sum((F.col("inverse")[i * len(size) + j] * off[i] * off[j] for i in size for j in size), F.lit(0.0))
 
 
-def covariance_models(moments: DataFrame) -> DataFrame:
-    """``center`` and ``inverse`` covariance per ``cell`` from counts, sums and sums of products."""
-    ship_package(moments.sparkSession)
-    d, least = len(FEATURES), np.diag(np.square(list(FEATURES.values())))
+def covariance(n: float, sums: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    center = np.array(sums) / n
+    return center, np.array(products).reshape(len(center), -1) / n - np.outer(center, center)
+
 
-    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for cells in batches:
-            rows = []
-            for cell, n, sums, products in cells.itertuples(index=False):
-                center = np.array(sums) / n
-                spread = np.array(products).reshape(d, d) / n - np.outer(center, center)
-                rows.append((cell, center.tolist(), np.linalg.inv(spread + least).ravel().tolist()))
-            yield pd.DataFrame(rows, columns=["cell", "center", "inverse"])
+def map_cells(cells: DataFrame, solve: Callable[..., tuple], schema: str) -> DataFrame:
+    """A result for each row of a small table, from its values."""
+    ship_package(cells.sparkSession)
 
-    return moments.mapInPandas(solve, "cell string, center array<double>, inverse array<double>")
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            yield pd.DataFrame([solve(*row) for row in part.itertuples(index=False)], columns=[f.split()[0] for f in schema.split(", ")])
 
+    return cells.mapInPandas(run, schema)
 
-def robust_models(rows: DataFrame) -> DataFrame:
-    """A model per ``cell`` of ``rows`` (cell, x) by concentration steps, with the cell's row count ``n``."""
+
+def moments(rows: DataFrame, *cell: str) -> DataFrame:
+    """Count, sums and sums of products of ``x`` per cell."""
     size = range(len(FEATURES))
-    middle = [F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in size]
-    spread = F.array(*(F.lit(1 / s**2 if i == j else 0.0) for i, s in enumerate(FEATURES.values()) for j in size))
-    start = rows.groupBy("cell").agg(F.count("*").alias("n"), F.array(*middle).alias("center"))
-    counts = written(start, "quality-cells")
-    models = counts.select("cell", "center", spread.alias("inverse"))
+    return rows.groupBy(*cell).agg(
+        F.count("*").alias("n"), F.array(*(F.sum(F.col("x")[i]) for i in size)).alias("sums"),
+        F.array(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i in size for j in size)).alias("products"))
+
+
+def robust_estimates(rows: DataFrame) -> DataFrame:
+    """``center``, ``spread`` (a flat covariance) and row count ``n`` per ``cell`` of ``rows`` (cell, x), by concentration steps."""
+    size = range(len(FEATURES))
+    least = np.diag(np.square(list(FEATURES.values())))
+    plain = np.linalg.inv(least).ravel().tolist()
+
+    def solve(cell: str, start: str, n: int, sums: list, products: list) -> tuple:
+        center, spread = covariance(n, sums, products)
+        return cell, start, center.tolist(), np.linalg.inv(spread + least).ravel().tolist(), np.linalg.slogdet(spread + least)[1]
+
+    # Estimates are written, so their size is known: the rows then needn't move to the few cells.
+    model = "cell string, start string, center array<double>, inverse array<double>, size double"
+    middle = F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in size))
+    whole = written(moments(rows, "cell").join(rows.groupBy("cell").agg(middle.alias("middle")), "cell"), "quality-cells")
+    means = map_cells(whole.select("cell", F.lit("mean"), "n", "sums", "products"), solve, model)
+    medians = whole.select("cell", F.lit("median"), "middle", F.lit(plain).cast("array<double>"), F.lit(0.0))
+    models = written(means.union(medians), "quality-models")
     for _ in range(STEPS):
-        far = written(rows.join(models, "cell").select("cell", "x", squared_distance().alias("far")), "quality-step")
-        limit = far.groupBy("cell").agg(F.percentile_approx("far", KEPT_SHARE, 1000).alias("limit"))
-        moments = far.join(limit, "cell").where("far <= limit").groupBy("cell").agg(
-            F.count("*").alias("n"), F.array(*(F.sum(F.col("x")[i]) for i in size)).alias("sums"),
-            F.array(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i in size for j in size)).alias("products"))
-        models = written(covariance_models(moments), "quality-models")
+        far = written(rows.join(models, "cell").select("cell", "start", "x", squared_distance().alias("far")), "quality-step")
+        limit = written(far.groupBy("cell", "start").agg(F.percentile_approx("far", KEPT_SHARE, 1000).alias("limit")), "quality-limits")
+        near = moments(far.join(limit, ["cell", "start"]).where("far <= limit"), "cell", "start")
+        models = written(map_cells(near, solve, model), "quality-models")
+    tightest = models.groupBy("cell").agg(F.min(F.struct("size", "start", "center", "inverse")).alias("m")).select("cell", "m.center", "m.inverse")
+    models = written(tightest, "quality-models")
     # The nearest rows understate the spread; scale it so that the median distance is that of normal data.
     scale = rows.join(models, "cell").groupBy("cell").agg(F.greatest(
         F.percentile_approx(squared_distance(), 0.5, 1000) / chi_square(0.0), F.lit(1.0)).alias("scale"))
-    return models.join(scale, "cell").join(counts.select("cell", "n"), "cell")
+
+    def widen(cell: str, center: list, inverse: list, scale: float, n: int) -> tuple:
+        return cell, center, (np.linalg.inv(np.array(inverse).reshape(len(center), -1)) * scale).ravel().tolist(), n
+
+    estimates = models.join(scale, "cell").join(whole.select("cell", "n"), "cell")
+    return written(map_cells(estimates, widen, "cell string, center array<double>, spread array<double>, n long"), "quality-estimates")
+
+
+def shrink(own: tuple, wider: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Center and covariance of a group (center, covariance, n) that counts ``BORROWED`` more rows of the wider group's kind."""
+    share = own[2] / (own[2] + BORROWED)
+    center = share * own[0] + (1 - share) * wider[0]
+    apart = own[0] - wider[0]
+    return center, share * own[1] + (1 - share) * wider[1] + share * (1 - share) * np.outer(apart, apart)
+
+
+def judging_models(groups: DataFrame, estimates: DataFrame) -> DataFrame:
+    """``center`` and ``inverse`` covariance by which to judge each group; ``groups`` names it and the wider ones around it, in order."""
+    first, *_ = names = groups.columns
+    for i, name in enumerate(names):
+        groups = groups.join(estimates.toDF(name, f"center_{i}", f"spread_{i}", f"n_{i}"), name)
+
+    def solve(cell: str, *values: list | int) -> tuple:
+        levels = [(np.array(center), np.array(spread).reshape(len(center), -1), n) for center, spread, n in zip(*[iter(values)] * 3, strict=True)]
+        model = levels[-1][0], np.diag(np.square(WIDE * np.array(list(FEATURES.values()))))
+        for own in reversed(levels):
+            model = shrink(own, model)
+        return cell, model[0].tolist(), np.linalg.inv(model[1]).ravel().tolist()
+
+    flat = groups.select(first, *(f"{c}_{i}" for i in range(len(names)) for c in ("center", "spread", "n")))
+    return written(map_cells(flat, solve, f"{first} string, center array<double>, inverse array<double>"), "quality-models")
 
 
-def judge_quality(docs: DataFrame, z: float = 4.0, least_rows: int = 200, key: str = "doc_id", text: str = "text",
-                  lang: str = "lang", source: str = "source") -> DataFrame:
+def judge_quality(docs: DataFrame, z: float = 4.0, key: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """``key``, the text's statistics, ``base_failed``, ``distance`` and ``kept`` of every document.
 
     A text fails the base rules with fewer than 10 words or with over a fifth of its
-    words in repeated five-word windows. Of the others, those farther from their
-    group than ``z`` standard deviations of normal data are rejected. The group is
-    the language and source, or the language, or everything: the first with
-    ``least_rows`` rows that pass the base rules; with fewer rows in all, only the
-    base rules hold. Null is a language and a source of its own; a null text has no words.
+    words in repeated five-word windows. Of the others, those farther from the estimate for
+    their language and source than ``z`` standard deviations of normal data are rejected.
+    An estimate borrows from the language's, and that from the whole table's, as if they were
+    ``BORROWED`` rows; where there are hardly any rows, only texts far beyond usual are
+    rejected. Null is a language and a source of its own; a null text has no words. Repeated rows
+    count and are returned as often as they occur; an empty table gives no rows.
     """
     stats = text_statistics(docs, {"id": key, "lang": lang, "source": source}, text)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
@@ -156,13 +208,10 @@ def judge_quality(docs: DataFrame, z: float = 4.0, least_rows: int = 200, key: s
     stats = written(stats.withColumn("base_failed", failed).withColumns(named), "quality-statistics")
     x = F.array(*(F.expr(f) for f in FEATURES)).alias("x")
     usable = stats.where(~F.col("base_failed"))
-    models = written(robust_models(usable.select(F.explode(F.array(*named)).alias("cell"), x)).where(F.col("n") >= least_rows), "quality-models")
-    sizes = [models.select(F.col("cell").alias(name), F.lit(True).alias(f"has_{name}")) for name in named]
-    for name, known in zip(named, sizes, strict=True):
-        usable = usable.join(known, name, "left")
-    cell = F.coalesce(*(F.when(F.col(f"has_{name}"), F.col(name)) for name in named))
-    judged = usable.select("id", *COUNTS, "base_failed", x, cell.alias("cell")).join(models, "cell", "left").select(
-        "id", *COUNTS, "base_failed", F.sqrt(squared_distance() / F.col("scale")).alias("distance"))
+    estimates = robust_estimates(usable.select(F.explode(F.array(*named)).alias("cell"), x))
+    models = judging_models(usable.select(*named).distinct(), estimates)
+    judged = usable.select("id", *COUNTS, "base_failed", x, "by_source").join(models, "by_source").select(
+        "id", *COUNTS, "base_failed", F.sqrt(squared_distance()).alias("distance"))
     rejected = stats.where("base_failed").select("id", *COUNTS, "base_failed", F.lit(None).cast("double").alias("distance"))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= chi_square(z) ** 0.5)
     return judged.unionByName(rejected).select(F.col("id").alias(key), *COUNTS, "base_failed", "distance", kept.alias("kept"))
