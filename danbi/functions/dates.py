@@ -58,3 +58,9 @@ def order_month(ts: Column | str) -> Column:
     """yyyy-MM label of an order timestamp, or ``NaT`` when it is null."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.coalesce(F.date_format(c, "yyyy-MM"), F.lit(MISSING_MONTH))
+
+
+def utc_time(col: Column | str) -> Column:
+    """Wall-clock time in UTC of an instant, whatever the session's time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from danbi.functions.dates import order_month, parse_order_date
 from danbi.functions.regions import short_region
 from danbi.functions.formats import format_count, format_millions, format_percent, format_won
-from danbi.operators import approx, reports
+from danbi.operators import approx, history, reports
 from danbi.operators.conform import conform_orders, conform_products
 from danbi.operators.sales import (
     enrich_orders,
@@ -204,3 +206,17 @@ def normalized_region_sales(spark: SparkSession, tables_dir: str, categories=Non
     return (folded.where(F.col("region").isNotNull()).groupBy("region")
             .agg(reports.total("amount").alias("sales"), F.count(F.lit(1)).alias("row_count"))
             .orderBy("region"))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.customer_retention(read_table(spark, tables_dir, "order_lines"))
+
+
+def stock_cover(spark: SparkSession, tables_dir: str, date: str | None = None, days: int = 90) -> DataFrame:
+    """Stock cover on ``date`` (yyyy-MM-dd; today when omitted)."""
+    orders, products = (read_table(spark, tables_dir, name) for name in ("order_lines", "product_master"))
+    return history.stock_cover(orders, products, date or datetime.now(timezone.utc).strftime("%Y-%m-%d"), days)
+
+
+def monthly_sales_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.monthly_sales_history(selected_rows(spark, tables_dir))
