@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from danbi.operators import reports
+from danbi.operators import approx, reports
 from danbi.operators.joins import null_safe_join
 from danbi.operators.sales import filter_sales, prepare_sales, selection
 from danbi.plans.sales import sales_rows
@@ -243,3 +243,16 @@ def selection_summary(spark: SparkSession, tables_dir: str, out_dir: str | None
                                         "quantity_count", "total_quantity")
     summary.write.parquet(out)
     return spark.read.schema(summary.schema).parquet(out)
+
+
+def selection_percentiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Percentiles of the paid amount and product counts for the default selection and each filter value in it.
+
+    The summary is written first; these figures, and those of any other selection, come from it alone.
+    """
+    out = out_dir or run_folder(spark, "selection_sketches")
+    approx.summarise_selections(filter_sales(sales_rows(spark, tables_dir))).write.parquet(out)
+    summary = spark.read.parquet(out)
+    filters = [F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value")) for c in reports.DIMENSIONS]
+    whole = F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value"))
+    return approx.selection_figures(summary.select("*", F.inline(F.array(whole, *filters))), "dimension", "value")

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
-from danbi.plans import sales
+import pytest
+from pyspark.sql import functions as F
+
+from danbi.operators.approx import approx_top_brands, selection_figures, summarise_selections
+from danbi.operators.sales import filter_sales
+from danbi.plans import dashboard, sales
 
 
 def _plan(df) -> str:
@@ -34,6 +40,57 @@ def test_approx_top_brands_bounds(spark, sf001):
             assert brand in got
 
 
+@pytest.mark.parametrize("kind", ["steep", "flat", "returns", "few"])
+def test_top_brands_of_many(spark, kind):
+    pick = random.Random(kind)
+    brands = 7 if kind == "few" else 20_000
+    sold = {f"brand {i}": [1e6 / (i + 1) if kind == "steep" else -5.0 if kind == "few" else 100.0 + i % 3] for i in range(brands)}
+    if kind == "returns":  # what sells most comes back
+        for i in range(50):
+            sold[f"brand {i}"] += [1e7 + i, -1e7]
+    rows = [(brand, amount) for brand, amounts in sold.items() for amount in amounts] + [(None, 1e9), ("brand 0", None)]
+    pick.shuffle(rows)
+    found = approx_top_brands(spark.createDataFrame(rows, "brand string, amount double")).collect()
+    exact = {brand: sum(amounts) for brand, amounts in sold.items()}
+    wanted = sorted(exact, key=lambda b: (-exact[b], b))[:10]
+    assert [r.brand for r in found] == wanted[::-1]
+    assert all(math.isclose(r.sales_est, exact[r.brand], rel_tol=1e-6) for r in found)
+
+
+def check_figures(row, selected):
+    amounts = sorted(float(r.amount) for r in selected.select("amount").collect() if r.amount is not None)
+    assert row.row_count == selected.count()
+    for p in (25, 50, 75, 95):
+        value = row[f"p{p}"]
+        assert (value is None) == (not amounts)
+        if amounts:
+            assert sum(a < value for a in amounts) <= (p + 1) / 100 * len(amounts)
+            assert sum(a > value for a in amounts) <= (101 - p) / 100 * len(amounts)
+    names = selected.select("product_name").dropna().distinct().count()
+    assert abs(row.product_names_est - names) <= 0.05 * names
+
+
+def test_figures_of_selections_from_the_stored_summary(spark, sf001):
+    rows = sales.sales_rows(spark, sf001).cache()
+    found = {(r.dimension, r.value): r for r in dashboard.selection_percentiles(spark, sf001).collect()}
+    values = {(c, r[0]) for c in ("category", "region", "status") for r in filter_sales(rows).select(c).distinct().collect()}
+    assert set(found) == values | {("all", None)}
+    check_figures(found["all", None], filter_sales(rows))
+    check_figures(found["region", "서울"], filter_sales(rows, regions=["서울"]))
+    check_figures(found["category", "식품"], filter_sales(rows, categories=["식품"]))
+    chosen = {"categories": ["식품", "뷰티"], "regions": ["부산", "서울"], "statuses": ["반품"]}
+    summary = summarise_selections(filter_sales(rows))
+    check_figures(selection_figures(filter_sales(summary, **chosen)).first(), filter_sales(rows, **chosen))
+    rows.unpersist()
+
+
+def test_figures_without_amounts(spark):
+    rows = spark.createDataFrame([("a", "b", "c", None, None)], "category string, region string, status string, amount double, product_name string")
+    row = selection_figures(summarise_selections(rows)).first()
+    assert tuple(row) == (1, None, None, None, None, 0.0)
+    assert tuple(selection_figures(summarise_selections(rows.where(F.lit(False)))).first()) == (0, None, None, None, None, 0.0)
+
+
 def test_sample_is_a_sub_multiset_of_the_right_size(spark, sf001):
     full = sales.sales_detail_table(spark, sf001)
     sample = sales.sampled_sales_detail(spark, sf001, fraction=0.05)
