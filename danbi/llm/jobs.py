@@ -80,7 +80,8 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     def page(column: str):
         return F.regexp_extract(column, "^<urn:page:(.*)>$", 1).try_cast("long")
 
-    records = read_archives(spark, path, payloads=False).where("error IS NULL")
+    records = read_archives(spark, path, payloads=False)
+    records = records.where(F.assert_true(F.col("error").isNull(), "an archive written just now is damaged").isNull())
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
 
 

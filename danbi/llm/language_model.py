@@ -143,9 +143,9 @@ def score_texts(docs: DataFrame, train: Column, model_file: str, concentration:
 
     def make_chances():
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-            spelled = np.empty((batch.num_rows, len(kinds)))
+            spelled = np.zeros((batch.num_rows, len(kinds)))
             for rows, matrix in by_length(batch.column(0).to_pylist()):
-                spelled[rows] = lattice.value.forward(matrix)[-1]
+                np.add.at(spelled, rows, lattice.value.forward(matrix)[-1])
             counts = class_counts(batch.column(1))
             with np.errstate(divide="ignore"):
                 ln_p = np.logaddexp(np.log(np.maximum(counts - DISCOUNT, 0) / (tokens + 1)), np.log(escape) + spelled)

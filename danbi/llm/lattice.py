@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 END = b" "  # closes every word, so that the likelihoods of all words sum to one
+LONGEST = 64  # bytes of a word that are read at once; no piece spans two such parts
 
 
 class Lattice:
@@ -75,12 +76,18 @@ class Lattice:
 
 
 def by_length(words: list[bytes], cells: int = 2_000_000):
-    """(indices, byte matrix) of words of equal length, each closed by ``END``; at most ``cells`` bytes unless a word is longer."""
-    sizes = np.array([len(w) for w in words])
+    """(indices, byte matrix) of words of equal length, each closed by ``END``; at most ``cells`` bytes.
+
+    A word longer than ``LONGEST``, such as encoded data or text without blanks, comes in parts, whose
+    log-likelihoods add up. It has no segmentation across them, so the work grows with its length only.
+    """
+    closed = [w + END for w in words]
+    parts = [(i, w[at:at + LONGEST]) for i, w in enumerate(closed) for at in range(0, len(w), LONGEST)]
+    sizes = np.array([len(part) for _, part in parts])
     order = np.argsort(sizes, kind="stable")
     for group in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
-        size = int(sizes[group[0]]) + 1 if len(group) else 1
+        size = int(sizes[group[0]]) if len(group) else 1
         step = max(cells // size // 16, 1)
         for at in range(0, len(group), step):
-            part = group[at:at + step]
-            yield part, np.frombuffer(b"".join(words[i] + END for i in part), np.uint8).reshape(-1, size)
+            some = [parts[i] for i in group[at:at + step]]
+            yield np.array([i for i, _ in some], np.int64), np.frombuffer(b"".join(part for _, part in some), np.uint8).reshape(-1, size)
