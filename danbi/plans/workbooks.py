@@ -287,13 +287,15 @@ def ingest_workbooks(spark: SparkSession, uploads: DataFrame, out_dir: str, kind
         ranked = rank_rows(meta, [F.asc("uploaded_at"), F.asc("upload_id")], "_pos")
         numbered = ranked.select("upload_id", F.floor((F.col("_pos") - 1) / uploads_per_batch).alias("_batch"))
         numbered = numbered.cache()
-        pending = numbered.join(progress(spark, out_dir).select("upload_id"), "upload_id", "left_anti")
-        todo = [r["_batch"] for r in pending.select("_batch").distinct().orderBy("_batch").collect()]
-        for done, index in enumerate(todo):
-            if max_batches is not None and done >= max_batches:
+        done = 0
+        while max_batches is None or done < max_batches:
+            pending = numbered.join(progress(spark, out_dir).select("upload_id"), "upload_id", "left_anti")
+            index = pending.agg(F.min("_batch")).first()[0]
+            if index is None:
                 break
             members = numbered.where(F.col("_batch") == index).select("upload_id")
             ingest_batch(spark, uploads.join(members, "upload_id", "left_semi"), out_dir, kind)
+            done += 1
         numbered.unpersist()
     elif max_batches is None or max_batches > 0:
         ingest_batch(spark, uploads, out_dir, kind)
