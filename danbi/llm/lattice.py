@@ -81,13 +81,15 @@ def by_length(words: list[bytes], cells: int = 2_000_000):
     A word longer than ``LONGEST``, such as encoded data or text without blanks, comes in parts, whose
     log-likelihoods add up. It has no segmentation across them, so the work grows with its length only.
     """
-    closed = [w + END for w in words]
-    parts = [(i, w[at:at + LONGEST]) for i, w in enumerate(closed) for at in range(0, len(w), LONGEST)]
-    sizes = np.array([len(part) for _, part in parts])
+    parts, owner = [w + END for w in words], np.arange(len(words))
+    if max(map(len, parts), default=0) > LONGEST:
+        owner = np.repeat(owner, [-(-len(part) // LONGEST) for part in parts])
+        parts = [part[at:at + LONGEST] for part in parts for at in range(0, len(part), LONGEST)]
+    sizes = np.array([len(part) for part in parts])
     order = np.argsort(sizes, kind="stable")
     for group in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
         size = int(sizes[group[0]]) if len(group) else 1
         step = max(cells // size // 16, 1)
         for at in range(0, len(group), step):
-            some = [parts[i] for i in group[at:at + step]]
-            yield np.array([i for i, _ in some], np.int64), np.frombuffer(b"".join(part for _, part in some), np.uint8).reshape(-1, size)
+            some = group[at:at + step]
+            yield owner[some], np.frombuffer(b"".join(parts[i] for i in some), np.uint8).reshape(-1, size)
