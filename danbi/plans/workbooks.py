@@ -11,8 +11,9 @@ deleted, so a stop at any moment leaves nothing half-visible):
 An attempt counts only through its progress record, and readers keep the
 rows of (attempt, upload) pairs found there. A rerun skips every upload the
 record holds, so rerunning after a stop, or once more after the end, adds no
-row twice. Batches follow upload order (``uploaded_at``, then ``upload_id``),
-and a file whose bytes repeat an earlier upload of the same kind is skipped.
+row twice. A file whose bytes repeat an earlier upload of the same kind (by
+``uploaded_at``, then ``upload_id``) is skipped. Uploads may come in any order:
+if the earlier one comes last, both have rows, and readers leave out the copy's.
 """
 
 from __future__ import annotations
@@ -60,13 +61,9 @@ PROGRESS_SCHEMA = T.StructType([
     T.StructField("content_hash", T.StringType()),
     T.StructField("outcome", T.StringType()),
     T.StructField("attempt", T.StringType()),
+    T.StructField("file_name", T.StringType()),
 ])
 
-ORDER_ROW_COLUMNS = ["order_id", "customer_id", "product_id", "order_date", "quantity", "amount", "region",
-                     "status", "source_file", "sheet_row", "loaded_at", "upload_id"]
-PRODUCT_ROW_COLUMNS = ["upload_id", "sheet_row", "product_id", "product_name", "category", "brand", "supplier",
-                       "unit_price", "stock", "updated_at"]
-
 
 def _lookup(mapping: dict[str, str], key: Column) -> Column:
     pairs = []
@@ -107,23 +104,32 @@ def progress(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read_or_empty(spark, f"{out_dir}/_progress", PROGRESS_SCHEMA)
 
 
-def _committed(spark: SparkSession, out_dir: str, part: str, schema: T.StructType) -> DataFrame:
-    table = _read_or_empty(spark, f"{out_dir}/{part}", schema.add("attempt", T.StringType()))
-    done = progress(spark, out_dir).select("attempt", "upload_id")
-    return table.join(done, ["attempt", "upload_id"], "left_semi").drop("attempt")
+def _overtaken(done: DataFrame) -> DataFrame:
+    """The accepted uploads of a progress record whose bytes an earlier upload, recorded since, has as well."""
+    accepted = done.where(F.col("outcome") == "accepted")
+    first = accepted.groupBy("kind", "content_hash").agg(F.min(F.struct("uploaded_at", "upload_id")).alias("_first"))
+    return accepted.join(first, ["kind", "content_hash"]).where(F.struct("uploaded_at", "upload_id") != F.col("_first"))
+
+
+def _committed(done: DataFrame, out_dir: str, part: str, schema: T.StructType) -> DataFrame:
+    """What the attempts in the progress record ``done`` wrote about its uploads."""
+    table = _read_or_empty(done.sparkSession, f"{out_dir}/{part}", T.StructType([*schema.fields, T.StructField("attempt", T.StringType())]))
+    return table.join(done.select("attempt", "upload_id"), ["attempt", "upload_id"], "left_semi").select(*schema.names)
 
 
 def ingested_rows(spark: SparkSession, out_dir: str, kind: str = ORDERS) -> DataFrame:
-    """The conformed rows of every finished upload."""
-    schema = T.StructType([f for f in (ORDER_ROW_SCHEMA if kind == ORDERS else PRODUCT_ROW_SCHEMA)])
-    cols = ORDER_ROW_COLUMNS if kind == ORDERS else PRODUCT_ROW_COLUMNS
-    return _committed(spark, out_dir, "rows", schema).select(*cols)
+    """The conformed rows of every finished upload that is no copy of an earlier one."""
+    done = progress(spark, out_dir).where(F.col("kind") == kind)
+    counted = done.join(_overtaken(done).select("attempt", "upload_id"), ["attempt", "upload_id"], "left_anti")
+    return _committed(counted, out_dir, "rows", ORDER_ROW_SCHEMA if kind == ORDERS else PRODUCT_ROW_SCHEMA)
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rejected or skipped uploads of every finished attempt, with the reason."""
-    schema = T.StructType(list(QUARANTINE_SCHEMA.fields))
-    return _committed(spark, out_dir, "quarantine", schema).select(*QUARANTINE_SCHEMA.names)
+    done = progress(spark, out_dir)
+    overtaken = _overtaken(done).select("upload_id", "file_name", "kind", F.lit("duplicate_content").alias("reason"),
+                                        F.array().cast("array<string>").alias("missing"))
+    return _committed(done, out_dir, "quarantine", QUARANTINE_SCHEMA).unionByName(overtaken)
 
 
 def _header_map(cells: DataFrame, headers) -> DataFrame:
@@ -265,7 +271,7 @@ def ingest_batch(spark: SparkSession, uploads: DataFrame, out_dir: str, kind: st
     # The progress record goes last: it is what makes the attempt count.
     (verdicts.select("upload_id", "kind", "uploaded_at", "content_hash",
                      F.coalesce("reason", F.lit("accepted")).alias("outcome"),
-                     F.lit(attempt).alias("attempt"))
+                     F.lit(attempt).alias("attempt"), "file_name")
      .write.parquet(f"{out_dir}/_progress/attempt={attempt}"))
     return attempt
 

@@ -2,8 +2,8 @@
 
 Each micro-batch of the upload stream is ingested by the batch job's own
 attempt logic, which skips uploads already recorded as done; so a replayed
-micro-batch, a restart, or a duplicate arriving in a later batch than its
-original all end with the rows of one uninterrupted batch run.
+micro-batch, a restart, or a duplicate arriving in another batch than its
+original, before or after it, all end with the rows of one uninterrupted batch run.
 """
 
 from __future__ import annotations

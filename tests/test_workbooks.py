@@ -95,7 +95,7 @@ def test_decode_first_sheet_cells(spark):
 def test_ingest_orders_round_trip(spark):
     out = run_folder(spark, "test-orders")
     rows = wb.ingest_workbooks(spark, _uploads(spark), out, wb.ORDERS)
-    assert rows.columns == wb.ORDER_ROW_COLUMNS
+    assert rows.columns == wb.ORDER_ROW_SCHEMA.names
     assert _order_map(rows) == EXPECTED_ORDERS
     quarantine = {r.upload_id: (r.reason, list(r.missing)) for r in wb.quarantined(spark, out).collect()}
     assert quarantine == {
@@ -157,6 +157,22 @@ def test_stream_ingest_equals_batch(spark):
     assert {r.upload_id: r.reason for r in wb.quarantined(spark, out).collect()}[6] == "duplicate_content"
 
 
+def test_uploads_in_any_order_equal_one_run(spark):
+    """The copies come first, their originals later, over a stream that is stopped and started again in between."""
+    from danbi.streaming.workbooks import stream_workbook_ingest, upload_stream
+
+    uploads = _uploads(spark)
+    for kind in (wb.ORDERS, wb.PRODUCTS):
+        one, out, source = (run_folder(spark, f"test-{name}") for name in ("one-run", "any-order", "any-order-uploads"))
+        expected = wb.ingest_workbooks(spark, uploads, one, kind).collect()
+        for piece, ids in enumerate(["6, 8, 3", "1, 2, 4, 5, 7"]):
+            uploads.where(f"upload_id IN ({ids})").coalesce(1).write.parquet(f"{source}/piece-{piece}")
+            rows = stream_workbook_ingest(upload_stream(spark, f"{source}/*", uploads.schema), out, kind)
+            assert {r.upload_id for r in rows.collect()} <= ({6, 8} if piece == 0 else {1, 2, 7})
+        assert sorted(rows.collect(), key=repr) == sorted(expected, key=repr)
+        assert sorted(wb.quarantined(spark, out).collect()) == sorted(wb.quarantined(spark, one).collect())
+
+
 def test_folder_of_workbook_files(spark):
     from danbi.sources.workbooks import read_workbook_files
 
