@@ -8,15 +8,17 @@ window is hashed only where enough of them stand in a row.
 
 from __future__ import annotations
 
-import hashlib
-from itertools import repeat
+from collections.abc import Iterator
+from functools import reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from danbi.llm.common import map_batches, utf8
+from danbi.llm.common import map_batches, utf8, written
 
 # A word is a run of ASCII letters and digits and of all characters beyond ASCII.
 WORD_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
@@ -84,44 +86,67 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, length: int = 10, key:
     ``hits`` are the [start, end) word ranges that lie in an occurrence of
     ``length`` consecutive words of a benchmark item (of all its words, if it has
     fewer), ``items`` the ids of these items as text, sorted. Null and empty texts
-    have no words. The benchmark is read in sets of at most two million words, each
-    broadcast and scanned in a pass of its own within the same tasks; its size
-    is thus bounded only by the number of passes.
+    have no words. An empty benchmark hits nothing, and repeated rows are judged alike.
+    The benchmark is read in sets of at most ``SET_WORDS`` words (or one longer item). One set is scanned
+    within the tasks that read the documents. Of several, each is scanned in a pass of its own that writes
+    the documents with hits, so that driver and tasks hold one set at a time however large the benchmark is.
     """
-    spark = docs.sparkSession
-    found = docs.select(F.col(key).alias("id"), utf8(text).alias("text"),
-                        F.lit(0).cast("long").alias("n_words"), F.array().cast("array<array<int>>").alias("hits"),
-                        F.array().cast("array<string>").alias("items"))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in found.schema.fields)
-    for items in benchmark_sets(benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")), utf8(text))):
-        shared = spark.sparkContext.broadcast(items)
-
-        def make(shared=shared):
-            windows = WindowSet(shared.value, length)
-
-            def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-                counts, hits, names = [], batch.column(3).to_pylist(), batch.column(4).to_pylist()
-                for part in range(0, batch.num_rows, 512):  # some texts at a time, to bound memory
-                    sizes, found = windows.scan(batch.column(1).slice(part, 512).to_pylist())
-                    counts += sizes
-                    for doc, (hit, items) in found.items():
-                        for start, end in hits[part + doc]:
-                            hit[start:end] = True
-                        edges = np.flatnonzero(np.diff(hit, prepend=False, append=False))
-                        hits[part + doc] = edges.reshape(-1, 2).tolist()
-                        names[part + doc] = sorted(items | set(names[part + doc]))
-                return pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array(counts, pa.int64()),
-                     pa.array(hits, pa.list_(pa.list_(pa.int32()))), pa.array(names, pa.list_(pa.string()))],
-                    ["id", "text", "n_words", "hits", "items"])
-
-            return apply
-
-        found = map_batches(found, make, schema)
-    return found.select(F.col("id").alias(key), "n_words", "hits", "items")
-
-
-def benchmark_sets(benchmark: DataFrame):
+    texts = docs.select(F.col(key).alias("id"), utf8(text).alias("text"))
+    sets = benchmark_sets(benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")), utf8(text)))
+    first, second = next(sets), next(sets, None)
+    if second is None:
+        return scanned(texts, first, length)[0].select(F.col("id").alias(key), "n_words", "hits", "items")
+
+    # Rows of equal id and text have equal hits; ids alone may be null or repeated.
+    texts = texts.withColumn("id", F.struct("id", F.sha2("text", 256).alias("digest")))
+    passes = []
+    for items in chain([first, second], sets):
+        found, shared = scanned(texts, items, length)
+        passes.append(written(found.where(F.size("hits") > 0).dropDuplicates(["id"]), "overlaps"))
+        shared.unpersist()
+    hits = reduce(DataFrame.union, passes).groupBy("id").agg(
+        F.flatten(F.collect_list("hits")).alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    counted = scanned(texts, [], length)[0].select("id", "n_words")
+    return counted.join(hits, "id", "left").select(
+        F.col("id.id").alias(key), "n_words", F.coalesce(joined_ranges("hits"), F.array()).alias("hits"), F.coalesce("items", F.array()).alias("items"))
+
+
+def scanned(texts: DataFrame, items: list[tuple[str, bytes]], length: int) -> tuple[DataFrame, Broadcast]:
+    """``id``, ``n_words``, ``hits`` and ``items`` of ``texts`` (id, text) for one set of benchmark items, and the set's broadcast."""
+    shared = texts.sparkSession.sparkContext.broadcast(items)
+
+    def make():
+        windows = WindowSet(shared.value, length)
+
+        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+            counts, hits, names = [], [[] for _ in range(batch.num_rows)], [[] for _ in range(batch.num_rows)]
+            for part in range(0, batch.num_rows, 512):  # some texts at a time, to bound memory
+                sizes, found = windows.scan(batch.column(1).slice(part, 512).to_pylist())
+                counts += sizes
+                for doc, (hit, owners) in found.items():
+                    edges = np.flatnonzero(np.diff(hit, prepend=False, append=False))
+                    hits[part + doc], names[part + doc] = edges.reshape(-1, 2).tolist(), sorted(owners)
+            return pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(hits, pa.list_(pa.list_(pa.int32()))), pa.array(names, pa.list_(pa.string()))],
+                ["id", "n_words", "hits", "items"])
+
+        return apply
+
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, n_words long, hits array<array<int>>, items array<string>"
+    return map_batches(texts, make, schema), shared
+
+
+def joined_ranges(ranges: str) -> Column:
+    """The [start, end) ranges in order, with those that touch or overlap made one."""
+    def add(done: Column, r: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.array(last[0], F.greatest(last[1], r[1]))))
+        return F.when(F.size(done) == 0, F.array(r)).when(r[0] > last[1], F.concat(done, F.array(r))).otherwise(longer)
+
+    return F.aggregate(F.array_sort(ranges), F.array().cast("array<array<int>>"), add)
+
+
+def benchmark_sets(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
     """The benchmark's items in lists of a bounded number of words; an empty list if it has none."""
     items, words, sent = [], 0, False
     for item, text in benchmark.toLocalIterator():

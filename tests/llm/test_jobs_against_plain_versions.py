@@ -15,7 +15,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from danbi.llm import jobs
+from danbi.llm import decontamination, jobs
+from danbi.llm.decontamination import find_overlaps
 from danbi.llm.host_reputation import beta_quantiles, filter_urls
 from danbi.llm.language_model import score_texts
 
@@ -121,6 +122,19 @@ def test_benchmark_windows(spark, sf001, docs):
         assert r.items_sha256 == hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
 
 
+def test_a_benchmark_in_several_sets_gives_the_same_overlaps(spark, sf001, monkeypatch):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    benchmark = spark.read.parquet(f"{sf001}/benchmark.parquet")
+    # Repeated rows, texts without an id and a text that joins items of different sets.
+    joined = benchmark.agg(F.lit(None).cast("long").alias("doc_id"), F.array_join(F.collect_list("text"), " ").alias("text"))
+    docs = docs.union(docs.where("doc_id % 7 = 0")).union(docs.where("doc_id % 5 = 0").withColumn("doc_id", F.lit(None).cast("long"))).union(joined)
+    whole = find_overlaps(docs, benchmark).collect()
+    monkeypatch.setattr(decontamination, "SET_WORDS", sum(len((r.text or "").split()) for r in benchmark.collect()) // 3)
+    parts = find_overlaps(docs, benchmark).collect()
+    assert sum(len(r.hits) > 0 for r in whole) > 1
+    assert sorted(parts, key=repr) == sorted(whole, key=repr)
+
+
 def test_revisits_in_archives(spark, sf001, tmp_path):
     pages = [(r.page_id, r.url, r.html) for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()]
     pages += [(10**6 + i, None, html) for i, (_, _, html) in enumerate(pages[:50])] + [(10**7, None, None), (10**7 + 1, "http://a/", "")]
