@@ -2,6 +2,7 @@
 
 from danbi.sources.forecasts import parse_forecast_docs
 from danbi.sources.tables import read_table
+from danbi.sources.workbook_folder import read_workbook_folder, register_workbook_source
 from danbi.sources.workbooks import decode_workbooks, read_workbook_files
 
-__all__ = ["decode_workbooks", "parse_forecast_docs", "read_table", "read_workbook_files"]
+__all__ = ["decode_workbooks", "parse_forecast_docs", "read_table", "read_workbook_files", "read_workbook_folder", "register_workbook_source"]

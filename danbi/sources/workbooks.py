@@ -39,45 +39,34 @@ CELL_SCHEMA = T.StructType([
 ])
 
 
-def _decode_batches(batches):
+def decoded(name: str | None, content: bytes | None, **ids):
+    """Status and cell rows of one file as an Arrow batch whose first columns hold ``ids``, the file's own names."""
     import hashlib
 
     import pyarrow as pa
 
-    schema = pa.schema([
-        ("upload_id", pa.int64()), ("file_name", pa.string()), ("sheet_row", pa.int32()),
-        ("col", pa.int32()), ("header", pa.string()), ("value", pa.string()), ("kind", pa.string()),
-        ("content_hash", pa.string()),
-    ])
+    data = content or b""
+    digest = hashlib.sha256(data).hexdigest()
+    try:
+        cells = read_first_sheet(data)
+    except UnreadableWorkbook as exc:
+        rows = [(STATUS_ROW, 0, None, str(exc), UNREADABLE, digest)]
+    else:
+        headers = {col: value for row, col, value, _ in cells if row == 1}
+        rows = [(STATUS_ROW, 0, None, None, READABLE, digest)]
+        rows += [(row, col, headers.get(col), value, kind, None) for row, col, value, kind in cells]
+    columns = {field: pa.array([value] * len(rows), pa.string() if isinstance(value, str) else pa.int64()) for field, value in ids.items()}
+    columns["file_name"] = pa.array([name] * len(rows), pa.string())
+    types = {"sheet_row": pa.int32(), "col": pa.int32(), "header": pa.string(), "value": pa.string(), "kind": pa.string(), "content_hash": pa.string()}
+    for (field, of_type), values in zip(types.items(), zip(*rows)):
+        columns[field] = pa.array(values, of_type)
+    return pa.RecordBatch.from_pydict(columns)
+
+
+def _decode_batches(batches):
     for batch in batches:
-        ids = batch.column("upload_id").to_pylist()
-        names = batch.column("file_name").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for upload_id, name, content in zip(ids, names, contents):
-            out = {field: [] for field in schema.names}
-
-            def emit(row, col, header, value, kind, digest=None):
-                out["content_hash"].append(digest)
-                out["upload_id"].append(upload_id)
-                out["file_name"].append(name)
-                out["sheet_row"].append(row)
-                out["col"].append(col)
-                out["header"].append(header)
-                out["value"].append(value)
-                out["kind"].append(kind)
-
-            data = content or b""
-            digest = hashlib.sha256(data).hexdigest()
-            try:
-                cells = read_first_sheet(data)
-            except UnreadableWorkbook as exc:
-                emit(STATUS_ROW, 0, None, str(exc), UNREADABLE, digest)
-            else:
-                emit(STATUS_ROW, 0, None, None, READABLE, digest)
-                headers = {col: value for row, col, value, _ in cells if row == 1}
-                for row, col, value, kind in cells:
-                    emit(row, col, headers.get(col), value, kind)
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
+        for upload in batch.to_pylist():
+            yield decoded(upload["file_name"], upload["content"], upload_id=upload["upload_id"])
 
 
 def decode_cells(uploads: DataFrame, files_per_task: int | None = None) -> DataFrame:
