@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from danbi.operators.corrections import repair_product_codes
 from danbi.plans import sales
 from danbi.sources.tables import read_table
 from danbi.streaming import sales as streams
@@ -39,3 +40,17 @@ def test_written_sales_have_about_a_file_per_month(spark, sf001, tmp_path):
     table = sales.prepare_sales_table(spark, sf001, f"{tmp_path}/sales")
     files = table.select(F.input_file_name().alias("file"), "month").distinct()
     assert files.count() <= 2 * files.select("month").distinct().count()
+
+
+def test_texts_that_typed_codes_meet_by_are_not_broadcast_by_the_size_of_the_codes(spark):
+    products = spark.range(4000).select(F.format_string("SKU-%08d", "id").alias("product_id"))
+    orders = spark.range(4000).select(F.format_string("SKU-%08dX", "id").alias("product_id"), F.lit(1).cast("decimal(18,2)").alias("amount"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "400000")  # more than the codes take, less than all texts
+    try:
+        repaired = repair_product_codes(orders, products)
+        assert {r.distance for r in repaired.collect()} == {1}
+        plan = repaired._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan
