@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from danbi.functions.dates import order_month, parse_order_date
 from danbi.operators.conform import check_orders, check_products
-from danbi.operators.joins import null_safe_join
 
 KEY = "product_id"
 
+# Parts that the order rows without a product code are dealt into. They all match the same product
+# rows, so their merged rows are pairs of both, too many for one task.
+NULL_PARTS = 32
+
 # Columns of the detail view, in the order it shows them.
 DETAIL_COLUMNS = ["order_id", "order_date", "product_name", "brand", "region", "status", "quantity", "amount"]
 
@@ -29,13 +32,15 @@ def enrich_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
         raise TypeError(f"product_id is {o_type.simpleString()} in orders but {p_type.simpleString()} in products")
     o_cols, p_cols = o_schema.names, p_schema.names
     shared = (set(o_cols) & set(p_cols)) - {KEY}
-    left = orders
-    if shared:
-        left = orders.select(*[F.col(c).alias(c + "_x" if c in shared else c) for c in o_cols])
-    right = products.select(F.col(KEY).alias("_pid"),
+    # Most readers need the amount anyway, so no other column is read for this.
+    spread = F.xxhash64(F.lit(0), *[F.col(c) for c in o_cols if c == "amount"])
+    part = F.when(F.col(KEY).isNull(), F.pmod(spread, F.lit(NULL_PARTS))).otherwise(0)
+    left = orders.select(*[F.col(c).alias(c + "_x" if c in shared else c) for c in o_cols], part.alias("_part"))
+    parts = F.when(F.col(KEY).isNull(), F.sequence(F.lit(0), F.lit(NULL_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    right = products.select(F.col(KEY).alias("_pid"), F.explode(parts.cast("array<long>")).alias("_in_part"),
                             *[F.col(c).alias(c + "_y" if c in shared else c) for c in p_cols if c != KEY])
-    joined = null_safe_join(left, right, KEY, "_pid", "left")
-    return joined.drop("_pid")
+    same = F.col(KEY).eqNullSafe(F.col("_pid")) & (F.col("_part") == F.col("_in_part"))
+    return left.join(right, same, "left").drop("_pid", "_part", "_in_part")
 
 
 def prepare_sales(orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from danbi.operators.corrections import repair_product_codes
+from danbi.operators.sales import enrich_orders
 from danbi.plans import sales
 from danbi.sources.tables import read_table
 from danbi.streaming import sales as streams
@@ -54,3 +55,16 @@ def test_texts_that_typed_codes_meet_by_are_not_broadcast_by_the_size_of_the_cod
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan
+
+
+def test_rows_without_a_code_are_merged_in_several_tasks(spark, no_broadcast):
+    none = F.when(F.col("id") < 0, F.lit("SKU-1")).alias("product_id")  # null in every row, which the planner can't tell
+    orders = spark.range(200).select(none, F.col("id").cast("decimal(18,2)").alias("amount"))
+    products = spark.range(3).select(none, F.col("id").alias("stock"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merged = enrich_orders(orders, products).select("amount", "stock", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted((int(r.amount), r.stock) for r in merged) == [(a, s) for a in range(200) for s in range(3)]
+    assert len({r.task for r in merged}) > 1
