@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from danbi.llm.lattice import END, Lattice, by_length
 from danbi.llm.mixing import mix_sources
-from danbi.llm.near_duplicates import common_shingles, near_duplicates
+from danbi.llm.near_duplicates import near_duplicates, shingle_weights
 from danbi.llm.token_counts import TokenCounter
 from danbi.llm.toxicity import SHARES, Scorer
 from danbi.llm.warc import digest, page_record, read_archives, salvage, write_archives
@@ -67,10 +67,20 @@ def test_common_shingles_do_not_depend_on_batch_sizes(spark):
     usual = spark.conf.get(setting)
     try:
         spark.conf.set(setting, 3)
-        weights = common_shingles(texts)
+        weights = shingle_weights(texts)
     finally:
         spark.conf.set(setting, usual)
-    assert len(weights.hashes) == 1 and np.isclose(weights.idf[0], np.log(1 + 1 / 0.3) / np.log(5))
+    common = weights.codes[weights.codes > 0]
+    assert len(common) == 1
+    assert np.isclose(weights.idf[common[0]], 0.5 + 0.5 * np.log(1 + 1 / 0.3) / np.log(301), rtol=1e-4)
+
+
+def test_every_further_text_takes_weight_from_a_shingle(spark):
+    held = [1, 2, 5, 20, 60, 112]
+    rows = [(i, f"s{k}".encode()) for k, times in enumerate(held) for i in range(times)]
+    weights = shingle_weights(spark.createDataFrame(rows, "id long, text binary"))
+    found = [1.0, *np.sort(weights.idf[weights.codes[weights.codes > 0]])[::-1]]
+    assert np.allclose(found, [0.5 + 0.5 * np.log(1 + 200 / n) / np.log(201) for n in held], rtol=1e-4)
 
 
 def test_mix_comes_near_its_targets(spark):
