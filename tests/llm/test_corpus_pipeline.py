@@ -38,3 +38,10 @@ def test_texts_without_ids_are_mixed_one_by_one(spark):
     assert mix.columns == ["doc_id", "size", "source_size", "target", "taken"]
     taken = mix.groupBy("target").sum("taken").collect()
     assert sorted(tuple(r) for r in taken) == [(150, 150), (300, 300), (750, 750)]
+
+
+def test_texts_that_share_little_but_a_common_passage_all_stay(spark):
+    words = [f"w{i}" for i in range(5000)]
+    passage = " ".join(pick.choices(words, k=88))  # in a fifth of the texts, and over 0.8 of their shingles
+    rows = [(i, f"{passage} {' '.join(pick.choices(words, k=10))}" if i % 5 == 0 else " ".join(pick.choices(words, k=98))) for i in range(200)]
+    assert left(distinct_texts, spark, rows) == sorted(rows, key=str)
