@@ -70,17 +70,17 @@ def test_common_shingles_do_not_depend_on_batch_sizes(spark):
         weights = shingle_weights(texts)
     finally:
         spark.conf.set(setting, usual)
-    common = weights.codes[weights.codes > 0]
+    common = weights.codes[weights.codes > 1]
     assert len(common) == 1
-    assert np.isclose(weights.idf[common[0]], 0.5 + 0.5 * np.log(1 + 1 / 0.3) / np.log(301), rtol=1e-4)
+    assert np.isclose(weights.idf[common[0]], 0.5 + 0.5 * np.log(1 + 1 / 0.3) / np.log(301))
 
 
 def test_every_further_text_takes_weight_from_a_shingle(spark):
     held = [1, 2, 5, 20, 60, 112]
     rows = [(i, f"s{k}".encode()) for k, times in enumerate(held) for i in range(times)]
     weights = shingle_weights(spark.createDataFrame(rows, "id long, text binary"))
-    found = [1.0, *np.sort(weights.idf[weights.codes[weights.codes > 0]])[::-1]]
-    assert np.allclose(found, [0.5 + 0.5 * np.log(1 + 200 / n) / np.log(201) for n in held], rtol=1e-4)
+    found = [1.0, *np.sort(weights.idf[weights.codes[weights.codes > 1]])[::-1]]
+    assert np.allclose(found, [0.5 + 0.5 * np.log(1 + 200 / n) / np.log(201) for n in held])
 
 
 def test_mix_comes_near_its_targets(spark):
