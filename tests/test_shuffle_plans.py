@@ -68,3 +68,19 @@ def test_rows_without_a_code_are_merged_in_several_tasks(spark, no_broadcast):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sorted((int(r.amount), r.stock) for r in merged) == [(a, s) for a in range(200) for s in range(3)]
     assert len({r.task for r in merged}) > 1
+
+
+def test_merged_rows_without_a_code_are_written_where_they_are_made(spark, tmp_path):
+    day = F.date_format(F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 90).cast("int")), "yyyy-MM-dd")
+    code = F.when(F.col("id") % 2 == 0, "SKU-1").alias("product_id")
+    text = F.lit("made").cast("string")
+    orders = spark.range(400).select(code, "id", day.alias("order_date"), F.lit(1).alias("quantity"), F.lit(1).cast("decimal(18,2)").alias("amount"),
+                                     text.alias("region"), text.alias("status"), F.col("id").alias("order_id"))
+    products = spark.range(6).select(code, F.col("id").alias("stock"), *(text.alias(c) for c in ("product_name", "category", "brand", "supplier")))
+    orders.write.parquet(f"{tmp_path}/tables/order_lines.parquet")
+    products.write.parquet(f"{tmp_path}/tables/product_master.parquet")
+    table = sales.prepare_sales_table(spark, f"{tmp_path}/tables", f"{tmp_path}/sales")
+    assert sorted((r.order_id, r.stock) for r in table.collect()) == [(o, p) for o in range(400) for p in range(6) if o % 2 == p % 2]
+    files = table.groupBy(F.input_file_name()).agg(F.count_distinct(F.col("product_id").isNull()).alias("kinds"))
+    assert {r.kinds for r in files.collect()} == {1}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
