@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from danbi.operators.corrections import repair_product_codes
+from danbi.operators.corrections import once, repair_product_codes
 from danbi.operators.sales import enrich_orders
 from danbi.plans import sales
 from danbi.sources.tables import read_table
@@ -84,3 +84,12 @@ def test_merged_rows_without_a_code_are_written_where_they_are_made(spark, tmp_p
     files = table.groupBy(F.input_file_name()).agg(F.count_distinct(F.col("product_id").isNull()).alias("kinds"))
     assert {r.kinds for r in files.collect()} == {1}
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_rows_of_workbooks_loaded_once_are_not_moved(spark):
+    made = F.floor(F.col("id") / 100)
+    orders = spark.range(0, 400, 1, 4).select(F.concat(F.lit("book-"), made).alias("source_file"), (F.col("id") % 100).alias("sheet_row"), F.lit(1).alias("loaded_at"), made.alias("made"))
+    again = orders.where("made = 3").withColumn("loaded_at", F.lit(0))
+    rows = once(orders.union(again)).select("*", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.source_file, r.sheet_row, r.loaded_at) for r in rows) == [(f"book-{b}", i, int(b < 3)) for b in range(4) for i in range(100)]
+    assert all(r.task == r.made for r in rows if r.made < 3)
