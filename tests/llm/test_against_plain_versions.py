@@ -72,15 +72,22 @@ def test_common_shingles_do_not_depend_on_batch_sizes(spark):
         spark.conf.set(setting, usual)
     common = weights.codes[weights.codes > 1]
     assert len(common) == 1
-    assert np.isclose(weights.idf[common[0]], 0.5 + 0.5 * np.log(1 + 1 / 0.3) / np.log(301))
+    assert np.isclose(weights.idf[common[0]], 1 + np.log(301 / 91))
 
 
 def test_every_further_text_takes_weight_from_a_shingle(spark):
     held = [1, 2, 5, 20, 60, 112]
     rows = [(i, f"s{k}".encode()) for k, times in enumerate(held) for i in range(times)]
     weights = shingle_weights(spark.createDataFrame(rows, "id long, text binary"))
-    found = [1.0, *np.sort(weights.idf[weights.codes[weights.codes > 1]])[::-1]]
-    assert np.allclose(found, [0.5 + 0.5 * np.log(1 + 200 / n) / np.log(201) for n in held])
+    found = [weights.idf[1], *np.sort(weights.idf[weights.codes[weights.codes > 1]])[::-1]]
+    assert np.allclose(found, [1 + np.log(201 / (1 + n)) for n in held])
+
+
+def test_a_form_filled_in_with_other_words_is_no_copy(spark):
+    form = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, f"{form} a{i} b{i} c{i}") for i in range(200)] + [(200, f"{form} a7 b7 c7 ")]
+    found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i for i in range(200)} | {200: 7}
 
 
 def test_mix_comes_near_its_targets(spark):
